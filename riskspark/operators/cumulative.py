@@ -6,7 +6,9 @@ table. Instead the rows are range-partitioned on (group, order) into buckets
 whose bounds Spark samples, each bucket sums its own rows, a small table of
 bucket totals gives every bucket its running offset, and a window
 partitioned by (group, bucket) finishes the job. Equal order values always
-share a bucket, so ties never straddle a bucket edge.
+share a bucket, so ties never straddle a bucket edge. The bucketed rows are
+checkpointed (a reliable checkpoint in the session's checkpoint folder), so
+bucket ids cannot change between the two uses or after a lost executor.
 """
 
 from __future__ import annotations
@@ -47,8 +49,12 @@ def running_totals(
     k = n_buckets or default_buckets(df)
     order = _ordered(order_cols, descending)
 
+    # Range bounds are sampled, so the bucket ids must be fixed once: the
+    # bucketed rows are checkpointed to the shared checkpoint folder and
+    # both the bucket totals and the final window read the same copy.
     ranged = (df.repartitionByRange(k, *[F.col(g) for g in group_cols], *order)
-                .withColumn("_bucket", F.spark_partition_id()))
+                .withColumn("_bucket", F.spark_partition_id())
+                .checkpoint(eager=True))
 
     # Bucket totals and each bucket's first row: at most k + groups rows.
     first_row = F.struct(*order_cols, *lead_cols)

@@ -146,3 +146,40 @@ def top_features(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame
     return TR.top_features(TR.coefficient_table(tables.read_scorecards(spark, tables_dir)), n)
 
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL (DuckDB dialect) stating what some jobs return.
+
+TRAINING_ROWS_SQL = """
+WITH book AS (SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY application_id ORDER BY version DESC) AS rn
+    FROM credit_applications) WHERE rn = 1)
+SELECT application_id, checking_status, CAST(duration_months AS DOUBLE) AS duration_months, credit_history,
+       purpose, CAST(credit_amount AS DOUBLE) AS credit_amount, savings_status, employment_since,
+       CAST(installment_rate AS DOUBLE) AS installment_rate, personal_status_sex, other_debtors,
+       CAST(residence_since AS DOUBLE) AS residence_since, property, CAST(age AS DOUBLE) AS age,
+       other_installment_plans, housing, CAST(existing_credits AS DOUBLE) AS existing_credits, job,
+       CAST(num_dependents AS DOUBLE) AS num_dependents, telephone, foreign_worker,
+       CAST(CASE WHEN target_raw = 2 THEN 1 ELSE 0 END AS INTEGER) AS "default"
+FROM book WHERE target_raw IN (1, 2)
+"""
+
+BALANCED_WEIGHTS_SQL = f"""
+WITH t AS ({TRAINING_ROWS_SQL}),
+c AS (SELECT "default", COUNT(*) AS n_rows FROM t GROUP BY "default")
+SELECT "default", CAST(n_rows AS BIGINT) AS n_rows, (SELECT COUNT(*) FROM t) / (2.0e0 * n_rows) AS weight FROM c
+"""
+
+COEFFICIENT_TABLE_SQL = """
+SELECT model_id,
+       CASE WHEN kind = 'numeric' THEN 'num__' || feature ELSE 'cat__' || feature || '_' || level END AS feature,
+       coef, abs(coef) AS abs_coef
+FROM scorecards WHERE kind IN ('numeric', 'level')
+"""
+
+TOP_FEATURES_SQL = f"""
+SELECT model_id, CAST(rank AS INTEGER) AS rank, feature, coef, abs_coef FROM (
+  SELECT *, row_number() OVER (PARTITION BY model_id ORDER BY abs_coef DESC, feature) AS rank
+  FROM ({COEFFICIENT_TABLE_SQL})) WHERE rank <= 20
+"""

@@ -228,3 +228,214 @@ def compare_scorecards(spark: SparkSession, tables_dir: str) -> DataFrame:
     preds = scores.join(labels, "application_id")
     q = E.quality(preds, ["model_id"], label="default")
     return q.select("model_id", "n", "default_rate", "roc_auc", "avg_precision", "brier")
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL (DuckDB dialect) stating what some jobs return, over views named
+# like the tables; the tests compare the jobs with them.
+
+CLEAN_SCORES_SQL = """
+clean AS (SELECT run_id, y_true, pd_default FROM prediction_runs
+          WHERE pd_default IS NOT NULL AND NOT isnan(pd_default)),
+runs AS (SELECT DISTINCT run_id FROM prediction_runs)"""
+
+BOOK_SQL = """
+book AS (SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY application_id ORDER BY version DESC) AS rn
+    FROM credit_applications) WHERE rn = 1)"""
+
+LABEL_SUMMARY_SQL = f"""
+WITH {CLEAN_SCORES_SQL},
+c AS (SELECT run_id, COUNT(*) FILTER (WHERE y_true = 1) AS n_pos,
+             COUNT(*) FILTER (WHERE y_true = 0) AS n_neg FROM clean GROUP BY run_id),
+x AS (SELECT run_id, COUNT(*) FILTER (WHERE pd_default IS NULL OR isnan(pd_default)) AS n_excluded
+      FROM prediction_runs GROUP BY run_id)
+SELECT runs.run_id, CAST(COALESCE(n_pos, 0) + COALESCE(n_neg, 0) AS BIGINT) AS n,
+       CAST(COALESCE(n_pos, 0) AS BIGINT) AS n_pos, CAST(COALESCE(n_neg, 0) AS BIGINT) AS n_neg,
+       n_pos * 1.0e0 / NULLIF(n_pos + n_neg, 0) AS default_rate, CAST(n_excluded AS BIGINT) AS n_excluded
+FROM runs LEFT JOIN c USING (run_id) LEFT JOIN x USING (run_id)
+"""
+
+BRIER_SCORE_SQL = f"""
+WITH {CLEAN_SCORES_SQL}
+SELECT runs.run_id, b.brier FROM runs LEFT JOIN
+  (SELECT run_id, AVG(pow(pd_default - y_true, 2)) AS brier FROM clean GROUP BY run_id) b USING (run_id)
+"""
+
+ROC_AUC_SQL = f"""
+WITH {CLEAN_SCORES_SQL},
+r AS (SELECT run_id, y_true,
+             rank() OVER (PARTITION BY run_id ORDER BY pd_default)
+             + (COUNT(*) OVER (PARTITION BY run_id, pd_default) - 1) / 2.0e0 AS avg_rank FROM clean),
+s AS (SELECT run_id, SUM(CASE WHEN y_true = 1 THEN avg_rank ELSE 0 END) AS rsum,
+             SUM(y_true) * 1.0e0 AS np, (COUNT(*) - SUM(y_true)) * 1.0e0 AS nn FROM r GROUP BY run_id)
+SELECT runs.run_id,
+       CASE WHEN np > 0 AND nn > 0 THEN (rsum - np * (np + 1) / 2.0e0) / (np * nn) END AS roc_auc
+FROM runs LEFT JOIN s USING (run_id)
+"""
+
+AVERAGE_PRECISION_SQL = f"""
+WITH {CLEAN_SCORES_SQL},
+d AS (SELECT run_id, pd_default AS s, SUM(y_true) AS pos, COUNT(*) - SUM(y_true) AS neg
+      FROM clean GROUP BY run_id, pd_default),
+c AS (SELECT run_id, pos, SUM(pos) OVER w AS tp, SUM(neg) OVER w AS fp FROM d
+      WINDOW w AS (PARTITION BY run_id ORDER BY s DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+a AS (SELECT run_id, SUM(pos * 1.0e0 * tp / (tp + fp)) AS num, SUM(pos) * 1.0e0 AS np FROM c GROUP BY run_id)
+SELECT runs.run_id, CASE WHEN np > 0 THEN num / np ELSE 0.0e0 END AS avg_precision
+FROM runs LEFT JOIN a USING (run_id)
+"""
+
+CONFUSION_AT_THRESHOLDS_SQL = f"""
+WITH {CLEAN_SCORES_SQL},
+t AS (SELECT * FROM (VALUES (0.2e0), (0.35e0), (0.5e0)) v(threshold)),
+g AS (SELECT runs.run_id, t.threshold,
+        CAST(COUNT(c.y_true) FILTER (WHERE c.y_true = 0 AND c.pd_default < t.threshold) AS BIGINT) AS tn,
+        CAST(COUNT(c.y_true) FILTER (WHERE c.y_true = 0 AND c.pd_default >= t.threshold) AS BIGINT) AS fp,
+        CAST(COUNT(c.y_true) FILTER (WHERE c.y_true = 1 AND c.pd_default < t.threshold) AS BIGINT) AS fn,
+        CAST(COUNT(c.y_true) FILTER (WHERE c.y_true = 1 AND c.pd_default >= t.threshold) AS BIGINT) AS tp
+      FROM runs CROSS JOIN t LEFT JOIN clean c ON c.run_id = runs.run_id
+      GROUP BY runs.run_id, t.threshold)
+SELECT *, (tn + tp) * 1.0e0 / NULLIF(tn + fp + fn + tp, 0) AS accuracy FROM g
+"""
+
+CONFUSION_MATRIX_SQL = f"""
+WITH {CLEAN_SCORES_SQL},
+cells AS (SELECT * FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) v(actual, predicted))
+SELECT runs.run_id, cells.actual, cells.predicted,
+       CAST(COUNT(c.y_true) AS BIGINT) AS n
+FROM runs CROSS JOIN cells LEFT JOIN clean c
+  ON c.run_id = runs.run_id AND c.y_true = cells.actual
+ AND (CASE WHEN c.pd_default >= 0.5e0 THEN 1 ELSE 0 END) = cells.predicted
+GROUP BY runs.run_id, cells.actual, cells.predicted
+"""
+
+CLASSIFY_SQL = """
+SELECT prediction_id, run_id, y_true,
+       CASE WHEN pd_default IS NULL OR isnan(pd_default) THEN NULL
+            WHEN pd_default >= 0.5e0 THEN 1 ELSE 0 END AS y_pred
+FROM prediction_runs
+"""
+
+NUMERIC_PROFILE_SQL = f"""
+WITH {BOOK_SQL},
+v AS (UNPIVOT (SELECT CAST(duration_months AS DOUBLE) AS duration_months,
+                      CAST(credit_amount AS DOUBLE) AS credit_amount,
+                      CAST(installment_rate AS DOUBLE) AS installment_rate,
+                      CAST(residence_since AS DOUBLE) AS residence_since, CAST(age AS DOUBLE) AS age,
+                      CAST(existing_credits AS DOUBLE) AS existing_credits,
+                      CAST(num_dependents AS DOUBLE) AS num_dependents FROM book)
+      ON COLUMNS(*) INTO NAME feature VALUE value)
+SELECT feature, CAST(COUNT(value) AS BIGINT) AS n, MIN(value) AS min,
+       quantile_cont(value, 0.5) AS median, MAX(value) AS max
+FROM v GROUP BY feature
+"""
+
+CODES_SQL = f"""
+WITH {BOOK_SQL},
+v AS (UNPIVOT (SELECT checking_status, credit_history, purpose, savings_status, employment_since,
+                      personal_status_sex, other_debtors, property, other_installment_plans, housing,
+                      job, telephone, foreign_worker FROM book)
+      ON COLUMNS(*) INTO NAME feature VALUE level),
+counts AS (SELECT feature, level, COUNT(*) AS n FROM v GROUP BY feature, level)"""
+
+CATEGORY_MODES_SQL = f"""
+{CODES_SQL}
+SELECT feature, level AS mode, CAST(n AS BIGINT) AS n_mode FROM (
+  SELECT *, row_number() OVER (PARTITION BY feature ORDER BY n DESC, level) AS r FROM counts)
+WHERE r = 1
+"""
+
+CATEGORY_LEVELS_SQL = f"""
+{CODES_SQL}
+SELECT feature, level, CAST(row_number() OVER (PARTITION BY feature ORDER BY level) AS INTEGER) AS level_rank,
+       CAST(n AS BIGINT) AS n FROM counts
+"""
+
+DEFAULT_RATE_BY_SQL = f"""
+WITH {BOOK_SQL}
+SELECT purpose AS level, CAST(COUNT(*) AS BIGINT) AS n,
+       CAST(SUM(CASE WHEN target_raw = 2 THEN 1 ELSE 0 END) AS BIGINT) AS n_defaults,
+       SUM(CASE WHEN target_raw = 2 THEN 1 ELSE 0 END) * 1.0e0 / COUNT(*) AS default_rate
+FROM book WHERE target_raw IN (1, 2) GROUP BY purpose
+"""
+
+FILTER_PORTFOLIO_SQL = f"""
+WITH {BOOK_SQL}
+SELECT application_id, purpose, housing, employment_since, checking_status FROM book
+WHERE purpose IN ('A40', 'A43', 'A49') AND housing IN ('A152') AND checking_status IN ('A11', 'A12')
+"""
+
+AMOUNT_HISTOGRAM_SQL = f"""
+WITH {BOOK_SQL},
+v AS (SELECT credit_amount AS v FROM book WHERE credit_amount IS NOT NULL),
+r AS (SELECT MIN(v) AS lo0, (MAX(v) - MIN(v)) / 30.0e0 AS w FROM v),
+b AS (SELECT CASE WHEN w = 0 THEN 1 ELSE LEAST(30, CAST(FLOOR((v - lo0) / w) AS INTEGER) + 1) END AS bin
+      FROM v, r),
+bins AS (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 31))
+SELECT bins.bin, lo0 + (bins.bin - 1) * w AS lo, lo0 + bins.bin * w AS hi,
+       CAST((SELECT COUNT(*) FROM b WHERE b.bin = bins.bin) AS BIGINT) AS n
+FROM bins, r WHERE lo0 IS NOT NULL
+"""
+
+BASE_SCORES_SQL = f"""
+WITH {BOOK_SQL},
+m AS (SELECT * FROM scorecards WHERE model_id = 'sc_base_l2'),
+bnum AS (SELECT application_id,
+                 CAST(duration_months AS DOUBLE) AS duration_months, CAST(credit_amount AS DOUBLE) AS credit_amount,
+                 CAST(installment_rate AS DOUBLE) AS installment_rate,
+                 CAST(residence_since AS DOUBLE) AS residence_since, CAST(age AS DOUBLE) AS age,
+                 CAST(existing_credits AS DOUBLE) AS existing_credits,
+                 CAST(num_dependents AS DOUBLE) AS num_dependents FROM book),
+bcode AS (SELECT application_id, checking_status, credit_history, purpose,
+                 savings_status, employment_since, personal_status_sex, other_debtors, property,
+                 other_installment_plans, housing, job, telephone, foreign_worker FROM book),
+nums AS (SELECT * FROM bnum UNPIVOT INCLUDE NULLS (x FOR feature IN (duration_months, credit_amount,
+           installment_rate, residence_since, age, existing_credits, num_dependents))),
+codes AS (SELECT * FROM bcode UNPIVOT INCLUDE NULLS (code FOR feature IN (checking_status, credit_history,
+           purpose, savings_status, employment_since, personal_status_sex, other_debtors, property,
+           other_installment_plans, housing, job, telephone, foreign_worker))),
+zn AS (SELECT application_id, SUM(m.coef * ((COALESCE(x, m.fill_value) - m.center) / m.scale)) AS z
+       FROM nums JOIN m ON m.kind = 'numeric' AND m.feature = nums.feature GROUP BY application_id),
+zc AS (SELECT codes.application_id, SUM(COALESCE(l.coef, 0e0)) AS z
+       FROM codes JOIN m f ON f.kind = 'fill' AND f.feature = codes.feature
+       LEFT JOIN m l ON l.kind = 'level' AND l.feature = codes.feature AND l.level = COALESCE(codes.code, f.level)
+       GROUP BY codes.application_id),
+zi AS (SELECT COALESCE(SUM(coef), 0e0) AS z FROM m WHERE kind = 'intercept'),
+scored AS (SELECT book.*, 1.0e0 / (1.0e0 + exp(-(zi.z + COALESCE(zn.z, 0e0) + COALESCE(zc.z, 0e0)))) AS pd_default
+           FROM book JOIN zi ON TRUE LEFT JOIN zn USING (application_id) LEFT JOIN zc USING (application_id)),
+decided AS (SELECT *, CASE WHEN pd_default < 0.2e0 THEN 'Approve' WHEN pd_default < 0.35e0 THEN 'Manual Review'
+                           ELSE 'Decline' END AS decision,
+                   target_raw IN (1, 2) AS labelled, CASE WHEN target_raw = 2 THEN 1 ELSE 0 END AS dflt
+            FROM scored)"""
+
+DECISION_SUMMARY_SQL = f"""
+{BASE_SCORES_SQL}
+SELECT decision, CAST(COUNT(*) AS BIGINT) AS n,
+       CAST(COUNT(*) FILTER (WHERE labelled) AS BIGINT) AS n_labelled,
+       CAST(COUNT(*) FILTER (WHERE labelled AND dflt = 1) AS BIGINT) AS n_defaults,
+       COUNT(*) FILTER (WHERE labelled AND dflt = 1) * 1.0e0 / NULLIF(COUNT(*) FILTER (WHERE labelled), 0)
+         AS default_rate,
+       AVG(pd_default) AS mean_pd
+FROM decided GROUP BY decision
+"""
+
+DECISION_MIX_BY_BRANCH_SQL = f"""
+{BASE_SCORES_SQL}
+SELECT branch_code, decision, CAST(COUNT(*) AS BIGINT) AS n,
+       CAST(COUNT(*) FILTER (WHERE labelled) AS BIGINT) AS n_labelled,
+       CAST(COUNT(*) FILTER (WHERE labelled AND dflt = 1) AS BIGINT) AS n_defaults,
+       COUNT(*) FILTER (WHERE labelled AND dflt = 1) * 1.0e0 / NULLIF(COUNT(*) FILTER (WHERE labelled), 0)
+         AS default_rate,
+       AVG(pd_default) AS mean_pd
+FROM decided GROUP BY branch_code, decision
+"""
+
+PORTFOLIO_KPIS_SQL = f"""
+{BASE_SCORES_SQL}
+SELECT channel, CAST(COUNT(*) AS BIGINT) AS n,
+       CAST(COUNT(*) FILTER (WHERE labelled) AS BIGINT) AS n_labelled,
+       AVG(CASE WHEN labelled THEN dflt * 1.0e0 END) AS default_rate, AVG(pd_default) AS mean_pd
+FROM decided
+WHERE purpose IN ('A40', 'A43', 'A49') AND housing IN ('A152') AND checking_status IN ('A11', 'A12')
+GROUP BY channel
+"""
