@@ -26,7 +26,7 @@ from riskspark.plans.ingest import utc_day
 from riskspark.schema import APPLICATION_SCHEMA
 from riskspark.sources import tables
 from riskspark.sources.book_store import VersionedStore
-from riskspark.sources.storage import job_dir
+from riskspark.sources.storage import is_file, job_dir
 
 SCORED_BOOK_SCHEMA = T.StructType([
     T.StructField("application_id", T.LongType()), T.StructField("version", T.IntegerType()),
@@ -35,9 +35,17 @@ SCORED_BOOK_SCHEMA = T.StructType([
 
 
 def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The feed as a stream of Parquet files in arrival (file) order."""
-    return (spark.readStream.schema(APPLICATION_SCHEMA)
-                 .option("maxFilesPerTrigger", max_files_per_trigger).parquet(path))
+    """The feed as a stream of Parquet files in arrival (file) order.
+
+    ``path`` is a folder (or glob) that receives feed files; a single file
+    is read through its folder with a file-name filter.
+    """
+    reader = (spark.readStream.schema(APPLICATION_SCHEMA)
+                   .option("maxFilesPerTrigger", max_files_per_trigger))
+    if is_file(spark, path):
+        reader = reader.option("pathGlobFilter", os.path.basename(path))
+        path = os.path.dirname(path)
+    return reader.parquet(path)
 
 
 def scored(stream: DataFrame, card: Scorecard, band=DEFAULT_BAND) -> DataFrame:
