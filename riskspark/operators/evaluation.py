@@ -33,20 +33,27 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.when(den > 0, num.cast("double") / den.cast("double"))
 
 
-def label_summary(preds: DataFrame, group_cols: Sequence[str] = ("run_id",),
-                  label: str = "y_true", score: str = "pd_default") -> DataFrame:
-    """n, class counts and default rate per group; rows without a usable score
-    are counted in ``n_excluded``. One partial aggregate, no large shuffle."""
+def _summary(preds: DataFrame, group_cols: Sequence[str], label: str, score: str,
+             with_brier: bool = False) -> DataFrame:
     ok = valid_score(score)
     g = list(group_cols)
-    out = preds.groupBy(*g).agg(
-        F.count_if(ok & (F.col(label) == 1)).alias("n_pos"),
-        F.count_if(ok & (F.col(label) == 0)).alias("n_neg"),
-        F.count_if(~ok | F.col(score).isNull()).alias("n_excluded"),
-    )
+    aggs = [F.count_if(ok & (F.col(label) == 1)).alias("n_pos"),
+            F.count_if(ok & (F.col(label) == 0)).alias("n_neg"),
+            F.count_if(~ok | F.col(score).isNull()).alias("n_excluded")]
+    if with_brier:
+        aggs.append(F.avg(F.when(ok, F.pow(F.col(score) - F.col(label), 2))).alias("brier"))
+    out = preds.groupBy(*g).agg(*aggs)
     n = F.col("n_pos") + F.col("n_neg")
     return out.select(*g, n.alias("n"), "n_pos", "n_neg",
-                      _ratio(F.col("n_pos"), n).alias("default_rate"), "n_excluded")
+                      _ratio(F.col("n_pos"), n).alias("default_rate"), "n_excluded",
+                      *(["brier"] if with_brier else []))
+
+
+def label_summary(preds: DataFrame, group_cols: Sequence[str] = ("run_id",),
+                  label: str = "y_true", score: str = "pd_default") -> DataFrame:
+    """n, class counts and default rate per group; rows without a usable score
+    are counted in ``n_excluded``. One partial aggregate, no large shuffle."""
+    return _summary(preds, group_cols, label, score)
 
 
 def score_steps(preds: DataFrame, group_cols: Sequence[str] = ("run_id",),
@@ -104,12 +111,12 @@ def brier_score(preds: DataFrame, group_cols: Sequence[str] = ("run_id",),
 
 def quality(preds: DataFrame, group_cols: Sequence[str] = ("run_id",),
             label: str = "y_true", score: str = "pd_default") -> DataFrame:
-    """Summary, ROC-AUC, average precision and Brier score in one table."""
+    """Summary, ROC-AUC, average precision and Brier score in one table:
+    one aggregate for counts and Brier, one step table for the areas."""
     g = list(group_cols)
-    summary = label_summary(preds, g, label, score)
+    summary = _summary(preds, g, label, score, with_brier=True)
     areas = _areas(score_steps(preds, g, label, score), summary, g)
-    return (summary.join(areas, g, "left")
-                   .join(brier_score(preds, g, label, score), g, "left"))
+    return summary.join(areas, g, "left")
 
 
 def roc_curve(preds: DataFrame, group_cols: Sequence[str] = ("run_id",),

@@ -222,10 +222,13 @@ def portfolio_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compare_scorecards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ROC-AUC, average precision and Brier score of every stored model on
-    the labelled book, all models evaluated in one grouped pass."""
-    scores = score_applications(spark, tables_dir)
-    labels = labelled_book(spark, tables_dir).where("labelled").select("application_id", "default")
-    preds = scores.join(labels, "application_id")
+    the labelled book: one book pass scores all models, then one grouped
+    evaluation covers them all."""
+    cards = load_scorecards(tables.read_scorecards(spark, tables_dir))
+    lb = labelled_book(spark, tables_dir, FEATURE_ORDER).where("labelled")
+    per_model = F.array(*[F.struct(F.lit(m).alias("model_id"), pd_column(c).alias("pd_default"))
+                          for m, c in sorted(cards.items())])
+    preds = lb.select("default", F.inline(per_model))
     q = E.quality(preds, ["model_id"], label="default")
     return q.select("model_id", "n", "default_rate", "roc_auc", "avg_precision", "brier")
 
