@@ -33,20 +33,28 @@ class Scorecard:
     n_terms: int = 0
 
 
+def _num(v):
+    return None if v is None or v != v else float(v)
+
+
 def scorecard_from_rows(model_id: str, rows) -> Scorecard:
+    """Build a scorecard from its term rows. A term that cannot contribute
+    (no feature, no coefficient, or no usable centre and scale) adds 0."""
     intercept = 0.0
     numeric, fills, levels = [], {}, {}
     for r in sorted(rows, key=lambda r: r["term_id"] if r["term_id"] is not None else 0):
-        kind = r["kind"]
+        kind, feat, coef = r["kind"], r["feature"], _num(r["coef"])
         if kind == "intercept":
-            intercept = float(r["coef"] or 0.0)
+            intercept += coef or 0.0
         elif kind == "numeric":
-            numeric.append((r["feature"], float(r["coef"] or 0.0), r["fill_value"],
-                            float(r["center"]), float(r["scale"])))
-        elif kind == "fill":
-            fills[r["feature"]] = r["level"]
-        elif kind == "level":
-            levels.setdefault(r["feature"], []).append((r["level"], float(r["coef"] or 0.0)))
+            center, scale = _num(r["center"]), _num(r["scale"])
+            if feat is None or not coef or center is None or not scale:
+                continue
+            numeric.append((feat, coef, _num(r["fill_value"]), center, scale))
+        elif kind == "fill" and feat is not None:
+            fills[feat] = r["level"]
+        elif kind == "level" and feat is not None and r["level"] is not None and coef:
+            levels.setdefault(feat, []).append((r["level"], coef))
     for feat, lv in levels.items():
         names = [lvl for lvl, _ in lv]
         if len(names) != len(set(names)):

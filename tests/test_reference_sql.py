@@ -38,10 +38,18 @@ CASES = [
 ]
 
 
+# sf0.01, and a small copy of the tables with nulls, repeated rows and keys.
+FOLDERS = ["sf0.01", "odd"]
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def folder(request, data_dir):
+    return os.path.join(data_dir, request.param)
+
+
 @pytest.fixture(scope="module")
-def duck(data_dir):
+def duck(folder):
     con = duckdb.connect()
-    folder = os.path.join(data_dir, "sf0.01")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
@@ -56,8 +64,8 @@ def same(a, b):
 
 
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, duck, data_dir, name, job, sql, key):
-    got = job(spark, os.path.join(data_dir, "sf0.01")).toPandas()
+def test_job_matches_reference_sql(spark, duck, folder, name, job, sql, key):
+    got = job(spark, folder).toPandas()
     want = duck.execute(sql).df()
     assert sorted(got.columns) == sorted(want.columns)
     assert len(got) == len(want)
