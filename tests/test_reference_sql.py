@@ -69,8 +69,9 @@ def test_job_matches_reference_sql(spark, duck, folder, name, job, sql, key):
     want = duck.execute(sql).df()
     assert sorted(got.columns) == sorted(want.columns)
     assert len(got) == len(want)
-    got = got.sort_values(key, na_position="last").reset_index(drop=True)
-    want = want[got.columns].sort_values(key, na_position="last").reset_index(drop=True)
+    order = key + [c for c in got.columns if c not in key]
+    got = got.sort_values(order, na_position="last").reset_index(drop=True)
+    want = want[got.columns].sort_values(order, na_position="last").reset_index(drop=True)
     for col in got.columns:
         for a, b in zip(got[col].tolist(), want[col].tolist()):
             a = None if a is pd.NA else a

@@ -57,3 +57,19 @@ def test_scoring_plan_has_no_shuffle_or_python(spark):
     df = spark.range(100).select(F.col("id").cast("double").alias("x"), F.lit("A2").alias("c"))
     plan = df.select(pd_column(card))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan
+
+
+def test_terms_that_cannot_contribute_add_nothing(spark):
+    # Made-up damaged terms: a fill and a level without a feature, a numeric
+    # term without a scale and a level without a coefficient.
+    damaged = TERMS + [
+        (6, "m", "fill", None, "A1", None, None, None, None),
+        (7, "m", "level", None, "A2", 5.0, None, None, None),
+        (8, "m", "numeric", "y", None, 3.0, 1.0, 0.0, None),
+        (9, "m", "level", "c", "A3", None, None, None, None),
+    ]
+    card = load_scorecard(spark.createDataFrame(damaged, SCHEMA), "m")
+    df = spark.createDataFrame([(1, 3.0, "A2", 7.0), (2, None, "A3", None)], "id int, x double, c string, y double")
+    got = {r["id"]: r["p"] for r in df.select("id", pd_column(card).alias("p")).collect()}
+    assert got[1] == pytest.approx(expected(3.0, "A2"), abs=1e-15)
+    assert got[2] == pytest.approx(expected(None, "A3"), abs=1e-15)
