@@ -118,13 +118,13 @@ def decode_categories(book: DataFrame, code_book: DataFrame,
          .otherwise(F.col("code")).alias("display"))
 
 
-def validate_applications(book: DataFrame, reference: DataFrame,
+def validate_applications(book: DataFrame, observed: DataFrame,
                           numeric: Sequence[str] = NUMERIC_FEATURES,
                           categorical: Sequence[str] = CATEGORICAL_FEATURES,
                           key: str = "application_id") -> DataFrame:
-    """Every (application, feature) that leaves the reference's observed
-    range or uses a code the reference never saw; nulls are never flagged."""
-    ranges = melt(reference, [], numeric, "value", "double").groupBy("feature").agg(
+    """Every (application, feature) that leaves the range observed in the
+    training file or uses a code it never holds; nulls are never flagged."""
+    ranges = melt(observed, [], numeric, "value", "double").groupBy("feature").agg(
         F.min("value").alias("_lo"), F.max("value").alias("_hi"))
     nums = (melt(book, [key], numeric, "number", "double").where(F.col("number").isNotNull())
             .join(ranges, "feature", "left"))
@@ -132,7 +132,7 @@ def validate_applications(book: DataFrame, reference: DataFrame,
                .when(F.col("number") > F.col("_hi"), "above_max"))
     bad_nums = nums.select(key, "feature", "number", F.lit(None).cast("string").alias("code"),
                            reason.alias("reason")).where(F.col("reason").isNotNull())
-    known = melt(reference, [], categorical, "code").where(F.col("code").isNotNull()).distinct()
+    known = melt(observed, [], categorical, "code").where(F.col("code").isNotNull()).distinct()
     codes = melt(book, [key], categorical, "code").where(F.col("code").isNotNull())
     bad_codes = codes.join(known, ["feature", "code"], "left_anti").select(
         key, "feature", F.lit(None).cast("double").alias("number"), "code",

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.functions.scoring import decision, load_scorecards, pd_column, predicted_class
+from riskspark.functions.scoring import (
+    APPROVE, DECLINE, REVIEW, decision, load_scorecards, pd_column, predicted_class,
+)
 from riskspark.operators import evaluation as E
 from riskspark.operators import portfolio as P
 from riskspark.operators import profile as R
 from riskspark.plans.common import PORTFOLIO_SELECTION, book, labelled_book, scored_book
+from riskspark.plans.ingest import utc_day
 from riskspark.schema import CATEGORICAL_FEATURES, FEATURE_ORDER, NUMERIC_FEATURES
 from riskspark.sources import tables
 
@@ -220,6 +223,22 @@ def portfolio_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
                                "pd_default", "decision")
 
 
+def monthly_decision_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drift monitor: per UTC submission month of the book, applications,
+    observed default rate, mean PD and the share of each decision."""
+    s = scored_book(spark, tables_dir, ["submitted_at"])
+    month = F.trunc(utc_day(F.col("submitted_at")), "month")
+    n = F.count(F.lit(1))
+    lab = F.col("labelled")
+    return s.groupBy(month.alias("month")).agg(
+        n.alias("n"),
+        F.avg(F.when(lab, F.col("default").cast("double"))).alias("default_rate"),
+        F.avg("pd_default").alias("mean_pd"),
+        (F.count_if(F.col("decision") == APPROVE) / n).alias("approve_share"),
+        (F.count_if(F.col("decision") == REVIEW) / n).alias("review_share"),
+        (F.count_if(F.col("decision") == DECLINE) / n).alias("decline_share"))
+
+
 def compare_scorecards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ROC-AUC, average precision and Brier score of every stored model on
     the labelled book: one book pass scores all models, then one grouped
@@ -442,3 +461,14 @@ FROM decided
 WHERE purpose IN ('A40', 'A43', 'A49') AND housing IN ('A152') AND checking_status IN ('A11', 'A12')
 GROUP BY channel
 """
+
+MONTHLY_DECISION_MIX_SQL = f"""
+{BASE_SCORES_SQL}
+SELECT CAST(date_trunc('month', CAST(submitted_at AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS month,
+       CAST(COUNT(*) AS BIGINT) AS n,
+       AVG(CASE WHEN labelled THEN dflt * 1.0e0 END) AS default_rate, AVG(pd_default) AS mean_pd,
+       COUNT(*) FILTER (WHERE decision = 'Approve') * 1.0e0 / COUNT(*) AS approve_share,
+       COUNT(*) FILTER (WHERE decision = 'Manual Review') * 1.0e0 / COUNT(*) AS review_share,
+       COUNT(*) FILTER (WHERE decision = 'Decline') * 1.0e0 / COUNT(*) AS decline_share
+FROM decided GROUP BY 1
+"""

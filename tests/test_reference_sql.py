@@ -31,6 +31,7 @@ CASES = [
     ("decision_mix_by_branch", reports.decision_mix_by_branch, reports.DECISION_MIX_BY_BRANCH_SQL,
      ["branch_code", "decision"]),
     ("portfolio_kpis", reports.portfolio_kpis, reports.PORTFOLIO_KPIS_SQL, ["channel"]),
+    ("monthly_decision_mix", reports.monthly_decision_mix, reports.MONTHLY_DECISION_MIX_SQL, ["month"]),
     ("training_rows", modeling.training_rows, modeling.TRAINING_ROWS_SQL, ["application_id"]),
     ("balanced_weights", modeling.balanced_weights, modeling.BALANCED_WEIGHTS_SQL, ["default"]),
     ("coefficient_table", modeling.coefficient_table, modeling.COEFFICIENT_TABLE_SQL, ["model_id", "feature"]),
@@ -78,4 +79,6 @@ def test_job_matches_reference_sql(spark, duck, folder, name, job, sql, key):
             b = None if b is pd.NA else b
             if isinstance(a, float) and isinstance(b, int):
                 b = float(b)
+            if isinstance(b, pd.Timestamp):
+                b = b.date()
             assert same(a, b), (name, col, a, b)
