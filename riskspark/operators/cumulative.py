@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskspark.sources.storage import ensure_shared_dir
+
 
 def default_buckets(df: DataFrame) -> int:
     """As many buckets as the session's shuffle partitions."""
@@ -47,6 +49,7 @@ def running_totals(
     group_cols, order_cols = list(group_cols), list(order_cols)
     sum_cols, lead_cols = list(sum_cols), list(lead_cols)
     k = n_buckets or default_buckets(df)
+    ensure_shared_dir(df.sparkSession)
     order = _ordered(order_cols, descending)
 
     # Range bounds are sampled, so the bucket ids must be fixed once: the

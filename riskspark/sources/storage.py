@@ -9,20 +9,36 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint directory; an error when none is set."""
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
+def ensure_shared_dir(spark: SparkSession) -> str:
+    """The session's checkpoint directory, from the context or from
+    ``spark.checkpoint.dir``. Only a local session (one machine, as in
+    tests) without either gets a scratch folder of its own; on a cluster a
+    missing setting is an error, since a machine-local folder would not be
+    shared by the executors."""
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
+    if path:
+        return path
+    conf = spark.conf.get("spark.checkpoint.dir", None)
+    if conf:
+        sc.setCheckpointDir(conf)
+    elif sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="riskspark-checkpoints-"))
+    else:
         raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir or call "
-            "SparkContext.setCheckpointDir before running jobs that write tables")
-    return path
+            "no shared folder: set spark.checkpoint.dir (or call "
+            "SparkContext.setCheckpointDir) to a folder all executors share")
+    return sc.getCheckpointDir()
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The shared folder jobs write their tables under."""
+    return ensure_shared_dir(spark)
 
 
 def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
