@@ -147,8 +147,9 @@ def bad_application_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Book values outside the intake file's observed ranges and codes."""
-    out = _parsed(spark, tables_dir)
-    observed = good_lines(_read_status(spark, out, "good"), catalog_order(spark, tables_dir))
+    order = catalog_order(spark, tables_dir)
+    lines = tables.read_application_lines(spark, tables_dir)
+    observed = good_lines(classify_lines(lines, order, NUMERIC_FEATURES), order)
     b = book(spark, tables_dir, ["application_id", *FEATURE_ORDER])
     return R.validate_applications(b, observed)
 
