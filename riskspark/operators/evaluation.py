@@ -291,25 +291,42 @@ def metrics_report(preds: DataFrame, group_cols: Sequence[str] = ("run_id",),
 
 
 def approx_roc_auc(preds: DataFrame, group_cols: Sequence[str] = ("run_id",),
-                   n_bins: int = 100_000, label: str = "y_true",
+                   n_bins: int = 100_000, max_error: float = 1e-3, label: str = "y_true",
                    score: str = "pd_default") -> DataFrame:
-    """ROC-AUC from scores binned into ``n_bins`` equal slices of [0, 1].
-
-    One partial aggregate shrinks any number of rows to at most n_bins + 1
-    per group; pairs within one bin count one half. The error is at most
-    half the share of positive-negative pairs that fall in a common bin
-    holding different scores, which is far below 1e-3 for PD scores spread
-    over (0, 1) with 1e5 bins.
+    """ROC-AUC within ``max_error`` of the exact value, from binned scores.
+
+    Scores are binned into ``n_bins`` equal slices of [0, 1] (values outside
+    are clamped), so one partial aggregate shrinks any number of rows to at
+    most n_bins + 1 per group; pairs within one bin count one half. Counting
+    a bin as tied is exact when the bin holds one distinct score and errs by
+    at most half its positive-negative pairs otherwise, so each group's
+    error bound is known. Groups whose bound exceeds ``max_error`` (scores
+    crowded into a few bins) are computed exactly instead.
     """
     g = list(group_cols)
     summary = label_summary(preds, g, label, score)
     b = F.floor(F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col(score))) * n_bins).cast("int")
     per_bin = clean(preds, score).groupBy(*g, b.alias("bin")).agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"),
+        (F.min(score) < F.max(score)).alias("_mixed"))
     w = Window.partitionBy(*g).orderBy(F.col("bin").desc()).rowsBetween(Window.unboundedPreceding, -1)
     above = per_bin.withColumn("_above", F.coalesce(F.sum("pos").over(w), F.lit(0)))
-    num = above.groupBy(*g).agg(F.sum(F.col("neg") * (F.col("_above") + 0.5 * F.col("pos"))).alias("_num"))
+    num = above.groupBy(*g).agg(
+        F.sum(F.col("neg") * (F.col("_above") + 0.5 * F.col("pos"))).alias("_num"),
+        F.sum(F.when(F.col("_mixed"), 0.5 * F.col("pos") * F.col("neg")).otherwise(0.0)).alias("_err"))
     p, n = F.col("n_pos"), F.col("n_neg")
-    return summary.join(num, g, "left").select(
-        *g, "n", F.when((p > 0) & (n > 0), F.col("_num") / (p.cast("double") * n.cast("double")))
-        .alias("roc_auc_approx"))
+    pn = p.cast("double") * n.cast("double")
+    approx = summary.join(num, g, "left").select(
+        *g, "n", F.when((p > 0) & (n > 0), F.col("_num") / pn).alias("roc_auc_approx"),
+        F.when((p > 0) & (n > 0), F.col("_err") / pn).alias("_bound")).persist()
+    loose = [tuple(r[c] for c in g) for r in
+             approx.where(F.col("_bound") > max_error).select(*g).limit(10_000).collect()]
+    result = approx.drop("_bound")
+    if loose:
+        keys = F.struct(*[F.col(c) for c in g])
+        wanted = F.array(*[F.struct(*[F.lit(v) for v in key]) for key in loose])
+        exact = roc_auc(preds.where(F.array_contains(wanted, keys)), g, label, score)
+        fixed = result.alias("a").join(exact.alias("e"), g, "left").select(
+            *g, "n", F.coalesce(F.col("e.roc_auc"), F.col("a.roc_auc_approx")).alias("roc_auc_approx"))
+        result = fixed
+    return result

@@ -152,3 +152,12 @@ def test_exact_quantiles_match_numpy(spark):
     got = {r["q"]: r["value"] for r in exact_quantiles(df, ["g"], "v", qs).collect()}
     for q in qs:
         assert got[q] == pytest.approx(float(np.quantile(vals, q)), abs=1e-12)
+
+
+def test_approx_auc_falls_back_when_bins_are_crowded(spark):
+    # Scores crowded into one bin, ordered so that binning alone would give 0.5.
+    rows = [("r", 1, 0.5 + i * 1e-9) for i in range(50)] + [("r", 0, 0.5 - i * 1e-9 - 1e-10) for i in range(50)]
+    df = spark.createDataFrame(rows, "run_id string, y_true int, pd_default double")
+    got = E.approx_roc_auc(df).first()["roc_auc_approx"]
+    assert got == pytest.approx(E.roc_auc(df).first()["roc_auc"], abs=1e-3)
+    assert got == pytest.approx(1.0)
