@@ -44,3 +44,27 @@ def test_segment_shares_sum_to_one(spark):
     df = spark.createDataFrame([("x", "p", 1), ("y", None, 0), ("x", "p", 0)], "housing string, purpose string, default int")
     out = P.segment_default_rates(df, ["housing", "purpose"]).groupBy("feature").agg(F.sum("share").alias("s")).collect()
     assert all(r["s"] == pytest.approx(1.0) for r in out)
+
+
+def test_what_if_equals_scoring_the_edited_row(spark):
+    from riskspark.functions.scoring import load_scorecard, pd_column
+    from riskspark.operators.whatif import what_if
+
+    terms = spark.createDataFrame(
+        [(1, "m", "intercept", None, None, -1.0, None, None, None),
+         (2, "m", "numeric", "age", None, -0.5, 30.0, 35.0, 10.0),
+         (3, "m", "numeric", "credit_amount", None, 0.3, 2000.0, 3000.0, 2500.0)],
+        "term_id bigint, model_id string, kind string, feature string, level string, "
+        "coef double, fill_value double, center double, scale double")
+    card = load_scorecard(terms, "m")
+    rows = spark.createDataFrame([(1, 40, 1000.0), (2, None, None)], "application_id bigint, age int, credit_amount double")
+    grid = spark.createDataFrame([("age", 0, 20.0), ("age", 1, 60.0), ("credit_amount", 0, 500.0)],
+                                 "feature string, step int, value double")
+    got = {(r["application_id"], r["feature"], r["step"]): r["pd_default"] for r in what_if(rows, grid, card).collect()}
+    assert len(got) == 6
+    for (app, feat, step), p in got.items():
+        value = {("age", 0): 20.0, ("age", 1): 60.0, ("credit_amount", 0): 500.0}[(feat, step)]
+        edited = rows.where(F.col("application_id") == app).withColumn(feat, F.lit(value).cast(
+            "int" if feat == "age" else "double"))
+        want = edited.select(pd_column(card).alias("p")).first()["p"]
+        assert p == pytest.approx(want, abs=1e-15)
