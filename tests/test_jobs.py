@@ -1,6 +1,5 @@
 """Every job runs on the smallest tables and returns its documented columns."""
 
-
 import pytest
 
 from riskspark.plans import exports, ingest, modeling, reports
