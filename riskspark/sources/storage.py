@@ -14,31 +14,32 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def ensure_shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint directory, from the context or from
-    ``spark.checkpoint.dir``. Only a local session (one machine, as in
-    tests) without either gets a scratch folder of its own; on a cluster a
-    missing setting is an error, since a machine-local folder would not be
-    shared by the executors."""
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names, the same in every session
+    with that setting, so that jobs resume after a restart. A folder given only
+    to ``SparkContext.setCheckpointDir`` counts too. A local session (one machine,
+    as in tests) without either gets a scratch folder of its own; on a cluster
+    that is an error, since executors would not share it."""
     sc = spark.sparkContext
-    path = sc.getCheckpointDir()
+    path = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None)
     if path:
         return path
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        sc.setCheckpointDir(conf)
-    elif sc.master.startswith("local"):
+    if not sc.getCheckpointDir():
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "no shared folder: set spark.checkpoint.dir (or call "
+                "SparkContext.setCheckpointDir) to a folder all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="riskspark-checkpoints-"))
-    else:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder all executors share")
-    return sc.getCheckpointDir()
+    # Spark adds a folder with a new random name in every session
+    return os.path.dirname(sc.getCheckpointDir())
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The shared folder jobs write their tables under."""
-    return ensure_shared_dir(spark)
+def ensure_shared_dir(spark: SparkSession) -> str:
+    """The shared folder; Spark's own checkpoints go there too."""
+    path = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
+    return path
 
 
 def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
