@@ -68,11 +68,12 @@ def with_next(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     the first. Rows are sorted in ranges of keys (``range``), which stay together; each
     range's last row gets its next row from a small table with every range's first."""
     parts = 4 * partitions(rows.sparkSession)
-    ranged = rows.withColumn("range", id_range(rows, key))
+    ranges = id_range(rows, key, parts)
+    ranged = rows.withColumn("range", ranges)
     after = F.struct(*columns)
     ranged = ranged.repartition(parts, "range").withColumn(
         "_next", F.lead(after).over(Window.partitionBy("range").orderBy(key)))
-    starts = rows.select(id_range(rows, key).alias("range"), key).groupBy("range").agg(
+    starts = rows.select(ranges.alias("range"), key).groupBy("range").agg(
         F.min(key).alias("_first"))
     everything = Window.partitionBy(F.lit(0))  # a row per range
     starts = starts.select("range", F.coalesce(

@@ -26,6 +26,7 @@ from riskspark.llm.tables import documents
 SPACE = "▁"
 MAX_WORDS_KEPT = 1_000_000
 CHARACTERS_AT_ONCE = 1 << 20
+LEADING_BITS = 20
 END = 1 << 30  # above every rank
 
 _UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -65,7 +66,11 @@ class PieceModel:
         self._left, self._right = (np.array([p[k] if p else r for r, p in enumerate(parts)]) for k in (0, 1))
         self.longest = max(map(len, names))
         keys = np.array([self._key(name) for name in names], np.uint64)
-        self._all_order, self._all_keys = np.argsort(keys), np.sort(keys)
+        spread = keys * np.uint64(_MULTIPLIER)
+        self._all_order, self._all_keys = np.argsort(spread), np.sort(spread)
+        # where the keys with the same leading bits begin
+        self._first = np.searchsorted(self._all_keys >> np.uint64(64 - LEADING_BITS),
+                                      np.arange((1 << LEADING_BITS) + 1, dtype=np.uint64))
         self._usable = usable
         self._sizes = np.array([len(n) for n in names])
         # hashes of joined pieces follow from those of their parts
@@ -94,9 +99,16 @@ class PieceModel:
 
     def _find(self, hashes: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
         """Ranks of the pieces with these hashes and lengths, END for none."""
-        keys = hashes + np.asarray(sizes).astype(np.uint64) * np.uint64(_INVERSE)
-        at = np.minimum(np.searchsorted(self._all_keys, keys), len(self._all_keys) - 1)
-        return np.where(self._all_keys[at] == keys, self._all_order[at], END)
+        keys = (hashes + np.asarray(sizes).astype(np.uint64) * np.uint64(_INVERSE)) * np.uint64(_MULTIPLIER)
+        leading = (keys >> np.uint64(64 - LEADING_BITS)).astype(np.int64)
+        at, result = self._first[leading], np.full(len(keys), END)
+        open_ = np.flatnonzero(at < self._first[leading + 1])
+        while len(open_):
+            hit = self._all_keys[at[open_]] == keys[open_]
+            result[open_[hit]] = self._all_order[at[open_[hit]]]
+            at[open_] += 1
+            open_ = open_[~hit & (at[open_] < self._first[leading[open_] + 1])]
+        return result
 
     def _apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether merging by rank leaves each pair of pieces next to each other."""

@@ -33,10 +33,10 @@ def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def id_range(table: DataFrame, column: str) -> Column:
+def id_range(table: DataFrame, column: str, parts: int | None = None) -> Column:
     """The number of the range that a row's id falls in. Ranges follow the ids'
     order and hold about equally many rows; null ids are in the first."""
-    parts = partitions(table.sparkSession)
+    parts = parts or partitions(table.sparkSession)
     cuts = table.approxQuantile(column, [i / parts for i in range(1, parts)], 0.1 / parts)
     if not cuts:
         return F.lit(0)
