@@ -318,15 +318,12 @@ def approx_roc_auc(preds: DataFrame, group_cols: Sequence[str] = ("run_id",),
     pn = p.cast("double") * n.cast("double")
     approx = summary.join(num, g, "left").select(
         *g, "n", F.when((p > 0) & (n > 0), F.col("_num") / pn).alias("roc_auc_approx"),
-        F.when((p > 0) & (n > 0), F.col("_err") / pn).alias("_bound")).persist()
-    loose = [tuple(r[c] for c in g) for r in
-             approx.where(F.col("_bound") > max_error).select(*g).limit(10_000).collect()]
+        F.when((p > 0) & (n > 0), F.col("_err") / pn).alias("_bound"))
+    loose = approx.where(F.col("_bound") > max_error).select(*[F.col(c).alias(f"_{c}") for c in g])
     result = approx.drop("_bound")
-    if loose:
-        keys = F.struct(*[F.col(c) for c in g])
-        wanted = F.array(*[F.struct(*[F.lit(v) for v in key]) for key in loose])
-        exact = roc_auc(preds.where(F.array_contains(wanted, keys)), g, label, score)
-        fixed = result.alias("a").join(exact.alias("e"), g, "left").select(
+    if not loose.isEmpty():
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in g]
+        exact = roc_auc(preds.join(loose, same, "left_semi"), g, label, score)
+        result = result.alias("a").join(exact.alias("e"), g, "left").select(
             *g, "n", F.coalesce(F.col("e.roc_auc"), F.col("a.roc_auc_approx")).alias("roc_auc_approx"))
-        result = fixed
     return result

@@ -25,8 +25,7 @@ def selection_predicate(selection: Mapping[str, Sequence[str]]) -> Column:
 
 
 def filter_portfolio(df: DataFrame, selection: Mapping[str, Sequence[str]]) -> DataFrame:
-    pred = selection_predicate(selection)
-    return df.where(F.coalesce(pred, F.lit(False)))
+    return df.where(selection_predicate(selection))
 
 
 def portfolio_kpis(scored: DataFrame, group_cols: Sequence[str] = (),

@@ -25,7 +25,7 @@ from riskspark.schema import FEATURE_ORDER, NUMERIC_FEATURES, FeatureSpec
 from riskspark.sources import artifacts as A
 from riskspark.sources import tables
 from riskspark.sources.lines import bad_lines, classify_lines, good_lines
-from riskspark.sources.storage import job_dir
+from riskspark.sources.storage import run_dir
 
 MISSING_RUN = "holdout_missing"
 BROKEN_MODEL = "broken"
@@ -41,7 +41,7 @@ def _distinct(df: DataFrame, col: str) -> list:
 def predictions_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saved scores written as one header CSV folder per run and read back
     with a declared schema, plus a run whose folder does not exist."""
-    out = os.path.join(job_dir(spark, "predictions_csv", tables_dir), "predictions")
+    out = os.path.join(run_dir(spark, "predictions_csv", tables_dir), "predictions")
     runs = tables.read_prediction_runs(spark, tables_dir)
     A.write_predictions(runs, out)
     return A.read_predictions(spark, out, _distinct(runs, "run_id") + [MISSING_RUN])
@@ -50,7 +50,7 @@ def predictions_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame
 def coefficients_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coefficient tables written as CSV per model and read back; a file
     without the three required columns is rejected."""
-    out = os.path.join(job_dir(spark, "coefficients_csv", tables_dir), "coefficients")
+    out = os.path.join(run_dir(spark, "coefficients_csv", tables_dir), "coefficients")
     coefs = TR.coefficient_table(tables.read_scorecards(spark, tables_dir))
     A.write_coefficients(coefs, out)
     models = _distinct(coefs, "model_id")
@@ -63,7 +63,7 @@ def coefficients_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFram
 
 def metrics_json_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metrics reports written as sorted-key JSON per run and read back."""
-    out = os.path.join(job_dir(spark, "metrics_json", tables_dir), "metrics")
+    out = os.path.join(run_dir(spark, "metrics_json", tables_dir), "metrics")
     runs = tables.read_prediction_runs(spark, tables_dir)
     A.write_metrics(E.metrics_report(runs), out)
     back = A.read_metrics(spark, out, _distinct(runs, "run_id") + [MISSING_RUN])
@@ -75,7 +75,7 @@ def metrics_json_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stored model saved as term tables, loaded back by name and
     checked to score the book identically, all in one scoring pass."""
-    out = os.path.join(job_dir(spark, "models", tables_dir), "models")
+    out = os.path.join(run_dir(spark, "models", tables_dir), "models")
     terms = tables.read_scorecards(spark, tables_dir)
     A.save_model(terms, out)
     originals = load_scorecards(terms)
@@ -96,7 +96,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_book(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score and decide every book row with the base model; write the table."""
-    out = os.path.join(job_dir(spark, "score_book", tables_dir), "scored_book")
+    out = os.path.join(run_dir(spark, "score_book", tables_dir), "scored_book")
     s = scored_book(spark, tables_dir, ["branch_code"]).select(
         "application_id", "branch_code", "target_raw", "pd_default", "decision")
     s.write.mode("overwrite").parquet(out)
@@ -122,7 +122,7 @@ def what_if(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _parsed(spark: SparkSession, tables_dir: str) -> str:
     """Classify the intake lines once and write good and bad lines in one
     pass, partitioned by status; returns the folder."""
-    out = os.path.join(job_dir(spark, "parse_lines", tables_dir), "lines")
+    out = os.path.join(run_dir(spark, "parse_lines", tables_dir), "lines")
     lines = tables.read_application_lines(spark, tables_dir)
     classified = classify_lines(lines, catalog_order(spark, tables_dir), NUMERIC_FEATURES)
     classified.where(F.col("status") != "blank").write.mode("overwrite").partitionBy("status").parquet(out)
@@ -160,7 +160,7 @@ def validate_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_card(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline figures per saved run; curve, calibration, confusion and
     threshold tables and the JSON report are written alongside."""
-    out = job_dir(spark, "model_card", tables_dir)
+    out = run_dir(spark, "model_card", tables_dir)
     runs = tables.read_prediction_runs(spark, tables_dir)
     roc = E.roc_curve(runs)
     cal = E.calibration_curve(runs)
@@ -183,7 +183,7 @@ def model_card(spark: SparkSession, tables_dir: str) -> DataFrame:
 def portfolio_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Filter the book, score what is left, write default rates by purpose,
     PD and amount histograms and a preview; return the headline figures."""
-    out = job_dir(spark, "portfolio_report", tables_dir)
+    out = run_dir(spark, "portfolio_report", tables_dir)
     s = P.filter_portfolio(scored_book(spark, tables_dir), PORTFOLIO_SELECTION)
     path = os.path.join(out, "filtered")
     s.write.mode("overwrite").parquet(path)
@@ -205,7 +205,7 @@ def portfolio_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_and_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the default model from the intake lines and export its test
     predictions, coefficients, metrics and model tables."""
-    out = job_dir(spark, "train_and_export", tables_dir)
+    out = run_dir(spark, "train_and_export", tables_dir)
     order = catalog_order(spark, tables_dir)
     spec = FeatureSpec(key="applicant_id")
     parsed = good_lines(_read_status(spark, _parsed(spark, tables_dir), "good"), order)

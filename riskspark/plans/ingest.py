@@ -21,7 +21,7 @@ from riskspark.schema import APPLICATION_SCHEMA, CATEGORICAL_FEATURES
 from riskspark.sources import tables
 from riskspark.sources.book import latest_versions
 from riskspark.sources.book_store import VersionedStore
-from riskspark.sources.storage import job_dir
+from riskspark.sources.storage import job_dir, run_dir
 
 MAX_CODES = 100_000
 
@@ -55,7 +55,7 @@ def bad_code_flags(codes: dict[str, list[str]], features=CATEGORICAL_FEATURES) -
 def ingest_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the feed strictly, keep each application's highest version, count
     undefined codes, write the book and a quarantine of rows with bad codes."""
-    out = job_dir(spark, "ingest", tables_dir)
+    out = run_dir(spark, "ingest", tables_dir)
     feed = tables.read_applications(spark, tables_dir)
     flags = bad_code_flags(code_sets(tables.read_code_book(spark, tables_dir)))
     bad_count = sum((F.when(f, 1).otherwise(0) for f in flags), F.lit(0)).cast("int")
@@ -77,22 +77,21 @@ def _day_bounds(d0: date, d1: date):
 
 def upsert_daily(spark: SparkSession, feed: DataFrame, store: VersionedStore,
                  days_per_commit: int = 31) -> DataFrame:
-    """Apply the feed's daily batches in date order, resuming after the last
-    committed day. Consecutive days are merged ``days_per_commit`` at a time
+    """Apply the feed's daily batches in date order. Each commit records how many
+    rows of every day are merged, so a restart goes on with the days that are
+    new or have had rows delivered since. Consecutive days are merged ``days_per_commit`` at a time
     (the merge is associative, so this equals applying them one by one) and
     each group ends with a commit naming its last day."""
-    days = [r[0] for r in feed.select(utc_day(F.col("received_at")).alias("d")).distinct()
-            .orderBy("d").collect()]
-    last = store.last_commit()
-    if last is not None:
-        done = date.fromisoformat(last["last_day"])
-        days = [d for d in days if d > done]
+    rows = {r.d.isoformat(): r["count"] for r in
+            feed.groupBy(utc_day(F.col("received_at")).alias("d")).count().collect()}
+    merged = (store.last_commit() or {}).get("rows", {})
+    days = [date.fromisoformat(d) for d in sorted(rows) if merged.get(d) != rows[d]]
     for i in range(0, len(days), days_per_commit):
         group = days[i:i + days_per_commit]
         start, end = _day_bounds(group[0], group[-1])
         batch = feed.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end)))
-        store.merge(batch, group[-1].isoformat(),
-                    {"last_day": group[-1].isoformat(), "days": len(group)})
+        merged = merged | {d.isoformat(): rows[d.isoformat()] for d in group}
+        store.merge(batch, group[-1].isoformat(), {"last_day": max(merged), "rows": merged})
     return store.read_or_empty()
 
 

@@ -1,11 +1,11 @@
 """A stored table kept current by upserts on (key, version).
 
-The store is a series of snapshot folders plus one small commit record
-naming the current snapshot and the last batch applied. A batch is merged by
+The store is a series of snapshot folders plus small numbered commit records,
+each naming a snapshot and the batch applied; the last one is current. A batch is merged by
 keeping, per key, the row with the highest version; rows sharing key and
 version are copies, so the merge is associative, commutative and
 idempotent: replaying or resuming a batch cannot change the result. A
-snapshot becomes visible only when the commit record is rewritten after it,
+snapshot becomes visible only when its record, written beside it, gets its name,
 so a crash mid-write leaves the previous snapshot current.
 """
 
@@ -13,14 +13,15 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from riskspark.sources.book import latest_versions
-from riskspark.sources.storage import path_exists, read_text, write_text
+from riskspark.sources.storage import names_in, read_text, rename, write_text
 
-COMMIT_FILE = "_commit.json"
+COMMITS = "_commits"
 
 
 class VersionedStore:
@@ -28,12 +29,11 @@ class VersionedStore:
                  key: str = "application_id", version: str = "version"):
         self.spark, self.root, self.schema = spark, root, schema
         self.key, self.version = key, version
-        self.commit_path = os.path.join(root, COMMIT_FILE)
+        self.commits = os.path.join(root, COMMITS)
 
     def last_commit(self) -> dict | None:
-        if not path_exists(self.spark, self.commit_path):
-            return None
-        return json.loads(read_text(self.spark, self.commit_path))
+        names = [n for n in names_in(self.spark, self.commits) if n.endswith(".json")]
+        return json.loads(read_text(self.spark, os.path.join(self.commits, max(names)))) if names else None
 
     def read(self) -> DataFrame | None:
         c = self.last_commit()
@@ -51,6 +51,9 @@ class VersionedStore:
         rows = incoming.select(*cols)
         current = self.read()
         both = rows if current is None else current.select(*cols).unionByName(rows)
-        snapshot = os.path.join(self.root, f"snapshot={tag}")
-        latest_versions(both, cols, self.key, self.version).write.mode("overwrite").parquet(snapshot)
-        write_text(self.spark, self.commit_path, json.dumps({**info, "snapshot": snapshot}))
+        snapshot = os.path.join(self.root, f"snapshot={tag}-{uuid.uuid4().hex}")
+        latest_versions(both, cols, self.key, self.version).write.parquet(snapshot)
+        number = (self.last_commit() or {}).get("number", 0) + 1
+        record = os.path.join(self.commits, f"{number:012d}.json")
+        write_text(self.spark, f"{record}.new", json.dumps({**info, "number": number, "snapshot": snapshot}))
+        rename(self.spark, f"{record}.new", record)

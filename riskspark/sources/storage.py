@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -43,13 +44,18 @@ def ensure_shared_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
-    """A stable folder for one job over one input, so reruns overwrite it."""
+    """A stable folder for one job over one input, where it resumes."""
     parts = [shared_dir(spark), "riskspark", job]
     if source is not None:
         parts.append(hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12])
     return os.path.join(*parts)
 
 
+def run_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
+    """A folder for one run of a job: its result stays readable whatever runs later."""
+    return os.path.join(job_dir(spark, job, source), f"run-{uuid.uuid4().hex}")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Existence check through Hadoop's file system, so any shared store works."""
     jvm = spark.sparkContext._jvm
@@ -58,8 +64,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in a folder; none if it doesn't exist."""
+    if not path_exists(spark, path):
+        return []
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def rename(spark: SparkSession, path: str, new: str) -> None:
+    """Give a file a name that isn't in use yet, in one step."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(p, jvm.org.apache.hadoop.fs.Path(new)):
+        raise OSError(f"{path} cannot be renamed to {new}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file through Hadoop's file system (overwrite)."""
+    """Write a small file through Hadoop's file system (overwrite)."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -73,14 +73,11 @@ def score_stream_to(spark: SparkSession, feed: DataFrame, card: Scorecard, out:
 
 def upsert_stream_to(spark: SparkSession, feed: DataFrame, store: VersionedStore,
                      checkpoint: str) -> DataFrame:
-    """Merge every micro-batch into a versioned store; a batch already
-    committed (replayed after a restart) is skipped, and a half-applied one
-    merges again to the same result."""
+    """Merge every micro-batch into a versioned store. A batch replayed after a
+    restart merges again to the same result, and one from a new checkpoint
+    adds to the book that is there."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        last = store.last_commit()
-        if last is not None and last.get("batch_id", -1) >= batch_id:
-            return
         store.merge(batch, f"batch-{batch_id}", {"batch_id": batch_id})
 
     _run(feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))

@@ -63,3 +63,11 @@ def test_decode_and_validate_against_pandas(spark):
            R.validate_applications(book, ref, ["age"], ["checking_status"]).collect()}
     assert bad == {(2, "checking_status"): "unknown_code", (2, "age"): "below_min",
                    (4, "age"): "above_max"}
+
+
+def test_rows_delivered_later_for_a_merged_day_are_added(spark, small, scratch):
+    feed = tables.read_applications(spark, small)
+    store = VersionedStore(spark, os.path.join(scratch, "late"), APPLICATION_SCHEMA)
+    ingest.upsert_daily(spark, feed.where("application_id % 2 = 0"), store, days_per_commit=2000)
+    book = ingest.upsert_daily(spark, feed, store, days_per_commit=2000)
+    assert book.count() == latest_versions(feed).count()

@@ -67,3 +67,12 @@ def test_replayed_batch_changes_nothing(spark, small, scratch):
     store.merge(apps, "a", {})
     store.merge(apps, "b", {})
     assert store.read().count() == latest_versions(apps).count()
+
+
+def test_new_checkpoint_adds_to_the_stored_book(spark, small, scratch):
+    apps = split_feed(spark, small, scratch, parts=2)
+    store = VersionedStore(spark, os.path.join(scratch, "book"), APPLICATION_SCHEMA)
+    for part in range(2):
+        stream = S.read_feed(spark, os.path.join(scratch, f"in/part{part}"))
+        book = S.upsert_stream_to(spark, stream, store, os.path.join(scratch, f"checkpoint{part}"))
+    assert book.count() == latest_versions(apps).count()
