@@ -150,14 +150,14 @@ class PieceModel:
                 fits[~fits] = self._apart(before[~fits], piece[rows][~fits])
                 rows = rows[fits]
                 last[end][rows], steps[end][rows] = piece[rows], size
-            unknown = np.flatnonzero((self._find((hashes[:, end] - hashes[:, end - 1]) * back[end - 1], 1) == END))
+            unknown = np.flatnonzero(piece == END)  # the last size was a single character
             last[end][unknown], steps[end][unknown] = -2, 1
-        results = []
-        for row, word in enumerate(words):
+        results, own = [], np.where(last >= 0, self.ids[last], -1)
+        for word, sizes, tokens in zip(words, steps.T.tolist(), own.T.tolist()):
             at, ids = length, []
             while at:
-                size, piece = steps[at, row], last[at, row]
-                ids += ([int(self.ids[piece])] if piece >= 0
+                size, token = sizes[at], tokens[at]
+                ids += ([token] if token >= 0
                         else self.byte_ids[list(word[at - 1].encode("utf-8", "replace"))].tolist()[::-1])
                 at -= size
             results.append(np.array(ids[::-1], "<u4").tobytes())
@@ -181,8 +181,9 @@ class PieceEncoder:
         if len(self._known) > MAX_WORDS_KEPT:
             self._known.clear()
         new: dict[int, list[str]] = defaultdict(list)
-        for word in set().union(*units) - self._known.keys():
-            new[len(word)].append(word)
+        for word in set().union(*units):
+            if word not in self._known:
+                new[len(word)].append(word)
         for length, words in new.items():
             many = max(CHARACTERS_AT_ONCE // length, 1)
             for first in range(0, len(words), many):
