@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskspark.operators.cumulative import exact_quantiles
 from riskspark.schema import CATEGORICAL_FEATURES, FEATURE_ORDER, NUMERIC_FEATURES
+from riskspark.sources.storage import ensure_shared_dir
 
 
 def melt(df: DataFrame, ids: Sequence[str], features: Sequence[str], value: str,
@@ -20,6 +21,14 @@ def melt(df: DataFrame, ids: Sequence[str], features: Sequence[str], value: str,
     return df.select(*ids, F.inline(pairs))
 
 
+def broadcast_if_small(table: DataFrame, most: int = 100_000) -> DataFrame:
+    """A small table, computed once and sent to every executor, so that a large one joined
+    with it isn't shuffled by a few hot keys. Beyond ``most`` rows Spark chooses the join."""
+    ensure_shared_dir(table.sparkSession)
+    table = table.checkpoint()
+    return F.broadcast(table) if table.count() <= most else table
+
+
 def numeric_profile(book: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
     """n, min, exact interpolated median and max of each numeric feature.
 
@@ -118,23 +127,29 @@ def decode_categories(book: DataFrame, code_book: DataFrame,
          .otherwise(F.col("code")).alias("display"))
 
 
+def _values(df: DataFrame, ids: Sequence[str], numeric: Sequence[str],
+            categorical: Sequence[str]) -> DataFrame:
+    """Long form (ids..., feature, number, code) of the values that aren't null."""
+    pairs = [F.struct(F.lit(f).alias("feature"),
+                      (F.col(f) if f in numeric else F.lit(None)).cast("double").alias("number"),
+                      (F.col(f) if f not in numeric else F.lit(None)).cast("string").alias("code"))
+             for f in (*numeric, *categorical)]
+    return df.select(*ids, F.inline(F.array(*pairs))).where("number is not null or code is not null")
+
+
 def validate_applications(book: DataFrame, observed: DataFrame,
                           numeric: Sequence[str] = NUMERIC_FEATURES,
                           categorical: Sequence[str] = CATEGORICAL_FEATURES,
                           key: str = "application_id") -> DataFrame:
     """Every (application, feature) that leaves the range observed in the
     training file or uses a code it never holds; nulls are never flagged."""
-    ranges = melt(observed, [], numeric, "value", "double").groupBy("feature").agg(
-        F.min("value").alias("_lo"), F.max("value").alias("_hi"))
-    nums = (melt(book, [key], numeric, "number", "double").where(F.col("number").isNotNull())
-            .join(ranges, "feature", "left"))
-    reason = (F.when(F.col("_lo").isNull() | (F.col("number") < F.col("_lo")), "below_min")
+    code = F.coalesce("code", F.lit("")).alias("_code")  # a numeric feature has one row
+    seen = _values(observed, [], numeric, categorical).groupBy("feature", code).agg(
+        F.min("number").alias("_lo"), F.max("number").alias("_hi"), F.lit(True).alias("_seen"))
+    values = _values(book, [key], numeric, categorical).select("*", code)
+    reason = (F.when(F.col("code").isNotNull(), F.when(F.col("_seen").isNull(), "unknown_code"))
+               .when(F.col("_lo").isNull() | (F.col("number") < F.col("_lo")), "below_min")
                .when(F.col("number") > F.col("_hi"), "above_max"))
-    bad_nums = nums.select(key, "feature", "number", F.lit(None).cast("string").alias("code"),
-                           reason.alias("reason")).where(F.col("reason").isNotNull())
-    known = melt(observed, [], categorical, "code").where(F.col("code").isNotNull()).distinct()
-    codes = melt(book, [key], categorical, "code").where(F.col("code").isNotNull())
-    bad_codes = codes.join(known, ["feature", "code"], "left_anti").select(
-        key, "feature", F.lit(None).cast("double").alias("number"), "code",
-        F.lit("unknown_code").alias("reason"))
-    return bad_nums.unionByName(bad_codes)
+    return (values.join(broadcast_if_small(seen), ["feature", "_code"], "left")
+                  .select(key, "feature", "number", "code", reason.alias("reason"))
+                  .where(F.col("reason").isNotNull()))

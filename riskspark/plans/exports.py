@@ -220,14 +220,15 @@ def train_and_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = TR.fit_logistic(train, prep, res.best_c, res.best_penalty, spec)
     preds = test.select("applicant_id", F.col("default").alias("y_true"), model.pd().alias("pd_default"))
     pred_path = os.path.join(out, "test_predictions")
-    preds.repartition(1).write.mode("overwrite").option("header", True).csv(pred_path)
+    preds.write.mode("overwrite").option("header", True).csv(pred_path)
     preds = A.read_csv(spark, pred_path, A.TEST_PREDICTIONS_SCHEMA)
     terms = TR.model_terms(model, spark, "trained")
     A.save_model(terms, os.path.join(out, "model"))
     coefs = TR.coefficient_table(terms)
     A.write_coefficients(coefs, os.path.join(out, "coefficients"))
     report = E.metrics_report(preds.withColumn("run_id", F.lit("trained")))
-    A.write_metrics(report, os.path.join(out, "metrics"))
+    best = F.struct(F.lit(res.best_c).alias("c"), F.lit(res.best_penalty).alias("penalty"))
+    A.write_metrics(report.withColumn("best_params", best), os.path.join(out, "metrics"))
     res.candidates.write.mode("overwrite").parquet(os.path.join(out, "grid_search"))
     q = E.quality(preds.withColumn("run_id", F.lit("trained"))).first()
     n_train, n_test = train.count(), test.count()

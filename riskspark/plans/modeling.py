@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskspark.operators import features as FT
 from riskspark.operators import training as TR
-from riskspark.operators.profile import melt
+from riskspark.operators.profile import broadcast_if_small, melt
 from riskspark.plans.common import book, training
 from riskspark.schema import CATEGORICAL_FEATURES, FEATURE_ORDER, NUMERIC_FEATURES
 from riskspark.sources import tables
@@ -29,12 +29,12 @@ def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seeded 80/20 split with exact class quotas."""
-    return FT.stratified_split(training(spark, tables_dir)).select("application_id", "default", "split")
+    return FT.stratified_split(training(spark, tables_dir).select("application_id", "default"))
 
 
 def stratified_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five stratified folds of near-equal size."""
-    return FT.stratified_folds(training(spark, tables_dir)).select("application_id", "default", "fold")
+    return FT.stratified_folds(training(spark, tables_dir).select("application_id", "default"))
 
 
 def impute_median(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def impute_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = training(spark, tables_dir)
     fills = FT.median_fills(rows)
     nulls = melt(rows, ["application_id"], NUMERIC_FEATURES, "value").where(F.col("value").isNull())
-    return nulls.join(fills, "feature").select("application_id", "feature", F.col("fill").alias("filled"))
+    return nulls.join(F.broadcast(fills), "feature").select("application_id", "feature", F.col("fill").alias("filled"))
 
 
 def impute_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def impute_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = training(spark, tables_dir)
     fills = FT.mode_fills(rows)
     nulls = melt(rows, ["application_id"], CATEGORICAL_FEATURES, "value").where(F.col("value").isNull())
-    return nulls.join(fills, "feature").select("application_id", "feature", F.col("fill").alias("filled"))
+    return nulls.join(F.broadcast(fills), "feature").select("application_id", "feature", F.col("fill").alias("filled"))
 
 
 def standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,9 +73,9 @@ def one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
     fills = FT.mode_fills(rows)
     levels = FT.code_counts(rows).select("feature", "level")
     b = book(spark, tables_dir, ["application_id", *CATEGORICAL_FEATURES])
-    long = melt(b, ["application_id"], CATEGORICAL_FEATURES, "code").join(fills, "feature", "left")
+    long = melt(b, ["application_id"], CATEGORICAL_FEATURES, "code").join(F.broadcast(fills), "feature", "left")
     long = long.withColumn("level", F.coalesce("code", "fill"))
-    return long.join(levels, ["feature", "level"], "left_semi").select(
+    return long.join(broadcast_if_small(levels), ["feature", "level"], "left_semi").select(
         "application_id", F.concat(F.lit("cat__"), "feature", F.lit("_"), "level").alias("indicator"))
 
 
