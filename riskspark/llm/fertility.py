@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from riskspark.llm.encoding import WordIds
 from riskspark.llm.tables import documents, stored
 from riskspark.llm.words import WHITE, mix, span_hashes, text_blocks, word_bounds
+from riskspark.operators.profile import broadcast_if_small
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -135,7 +136,7 @@ def judged(measures: DataFrame, language: str = "lang") -> DataFrame:
         width = F.greatest(high - low, F.lit(LEAST_WIDTH[name])) * FENCE
         limits += [(low - width).alias(f"_{name}_low"), (high + width).alias(f"_{name}_high")]
         inside &= F.col(name).between(F.col(f"_{name}_low"), F.col(f"_{name}_high"))
-    bands = bands.select("_language", *limits)
+    bands = broadcast_if_small(bands.select("_language", *limits))  # a language may have most texts
     return (spoken.join(bands, "_language", "left").withColumn("base_failed", base_failed())
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(True)))
             .select(*measures.columns, "base_failed", "kept"))
