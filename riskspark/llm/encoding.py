@@ -19,8 +19,7 @@ from tokenizers import Tokenizer
 from riskspark.llm.words import span_hashes, text_blocks
 
 BLOCK_BYTES = 2 << 20
-MAX_WORDS_KEPT = 2_000_000
-TABLE_SLOTS = 1 << 22
+MAX_WORDS_KEPT = 500_000  # beyond it, only as many as one block needs
 
 _NO_SPACE = np.zeros(256, bool)  # bytes that cannot begin a white-space character
 _NO_SPACE[0x21:] = True
@@ -58,21 +57,23 @@ class WordIds:
         self._encode = encode
         self._forget()
 
-    def _forget(self) -> None:
-        self._keys = np.zeros(TABLE_SLOTS, np.uint64)  # 0: free
-        self._places = np.zeros(TABLE_SLOTS, np.int32)
+    def _forget(self, room: int = MAX_WORDS_KEPT) -> None:
+        slots = 1 << (2 * max(room, MAX_WORDS_KEPT) - 1).bit_length()
+        self._last_slot = slots - 1
+        self._keys = np.zeros(slots, np.uint64)  # 0: free
+        self._places = np.zeros(slots, np.int32)
         self._starts = np.zeros(MAX_WORDS_KEPT + 1, np.int32)
         self._known = 0
         self._ids = np.zeros(4 * MAX_WORDS_KEPT, np.uint32)
 
     def _find(self, words: np.ndarray) -> np.ndarray:
         """The place of each word, -1 for an unknown one."""
-        slots = (words & np.uint64(TABLE_SLOTS - 1)).astype(np.int64)
+        slots = (words & np.uint64(self._last_slot)).astype(np.int64)
         keys = self._keys[slots]
         places = np.where(keys == words, self._places[slots], -1)
         open_ = np.flatnonzero((keys != words) & (keys != 0))
         while len(open_):
-            slots[open_] = (slots[open_] + 1) & (TABLE_SLOTS - 1)
+            slots[open_] = (slots[open_] + 1) & self._last_slot
             keys = self._keys[slots[open_]]
             hit = keys == words[open_]
             places[open_[hit]] = self._places[slots[open_[hit]]]
@@ -92,25 +93,27 @@ class WordIds:
         self._starts[self._known + 1:known + 1] = begin + np.cumsum(sizes)
         places = np.arange(self._known, known, dtype=np.int32)
         self._known = known
-        slots = (words & np.uint64(TABLE_SLOTS - 1)).astype(np.int64)
+        slots = (words & np.uint64(self._last_slot)).astype(np.int64)
         while len(words):
             free = self._keys[slots] == 0
             self._keys[slots[free]] = words[free]
             mine = free & (self._keys[slots] == words)
             self._places[slots[mine]] = places[mine]
             words, places, slots = words[~mine], places[~mine], slots[~mine]
-            slots = (slots + 1) & (TABLE_SLOTS - 1)
+            slots = (slots + 1) & self._last_slot
 
     def look_up(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                 words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the given spans, one after the other, and how many each has.
-        ``words`` are the spans' hashes; there are at most MAX_WORDS_KEPT."""
+        ``words`` are the spans' hashes."""
         place = self._find(words)
         missing = np.flatnonzero(place < 0)
         if len(missing):
+            if not self._known:
+                self._forget(len(words))
             new, example = np.unique(words[missing], return_index=True)
-            if self._known + len(new) > MAX_WORDS_KEPT:
-                self._forget()
+            if self._known and self._known + len(new) > MAX_WORDS_KEPT:
+                self._forget(len(words))
                 return self.look_up(data, starts, ends, words)
             text, at = data.tobytes(), missing[example]
             self._learn(new, [text[a:b].decode("utf-8", "replace")
