@@ -33,7 +33,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TRIGGER = re.compile(r"[0-9@]")
-_SEPARATED = re.compile(r"[0-9(][0-9()]*[ .-][0-9() .-]*[0-9]")
+#: What the tagger's spans of these kinds must look like.
+_FORMS = {"ip": _IP, "phone": re.compile(r"[0-9(][0-9()]*[ .-][0-9() .-]*[0-9]")}
 
 Span = tuple[str, int, int]
 
@@ -175,7 +176,7 @@ def all_spans(texts: list[str], tagger: Tagger | None) -> list[tuple[list[Span],
         added = []
         for kind, start, end in more:
             whole = not (text[start - 1:start].isalnum() or text[end:end + 1].isalnum())
-            form = _SEPARATED.fullmatch(text, start, end) if kind == "phone" else kind != "email"
+            form = _FORMS[kind].fullmatch(text, start, end) if kind in _FORMS else kind != "email"
             if (whole and form and _valid(kind, text[start:end])
                     and all(e <= start or end <= s for _, s, e in base)):
                 added.append((kind, start, end))
