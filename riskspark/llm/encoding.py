@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from riskspark.llm.words import span_hashes, text_blocks
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 MAX_WORDS_KEPT = 500_000  # beyond it, only as many as one block needs
 
 _NO_SPACE = np.zeros(256, bool)  # bytes that cannot begin a white-space character

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskspark.llm.tables import documents
 from riskspark.llm.tagger import Tagger, symbols, train_tagger
+from riskspark.llm.words import text_slices
 
 KINDS = ["email", "ip", "card", "phone"]
 TRAINING_DOCUMENTS = 3000  # looked through for spans to learn from
@@ -194,7 +195,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
     names = ["doc_id", *(f"n_{k}" for k in KINDS), "base_sha256", "spans"]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             found = all_spans([t or "" for t in batch.column("text").to_pylist()], tagger)
             counts = [pa.array([sum(s[0] == k for s in base) for base, _ in found], pa.int64())
                       for k in KINDS]
@@ -221,7 +222,7 @@ def mask_text(text: str, spans: list[Span]) -> str:
 def masked(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
     """The same rows and columns with personal data masked in ``text``; null stays null."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             texts = batch.column("text").to_pylist()
             found = all_spans([t or "" for t in texts], tagger)
             texts = [t and mask_text(t, spans) for t, (_, spans) in zip(texts, found)]

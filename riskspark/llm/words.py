@@ -1,7 +1,7 @@
 """Vectorised words of Arrow text columns: bounds, hashes and shingles.
 
 A word is a run of bytes other than space, tab, newline, vertical tab, form feed
-and carriage return. Work goes in blocks of about a megabyte, so memory stays
+and carriage return. Work goes in blocks of a quarter megabyte, so memory stays
 flat however long a text is; only a single word longer than that grows a block.
 """
 
@@ -12,7 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
+SLICE_BYTES = 4 << 20
 SHINGLE_WORDS = 5
 
 WHITE = np.zeros(256, bool)
@@ -64,6 +65,14 @@ def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES
         first = last
 
 
+def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``SLICE_BYTES`` of text, for steps that turn whole
+    batches into Python strings."""
+    for batch in batches:
+        for first, last, _, _ in text_blocks(batch.column("text"), SLICE_BYTES):
+            yield batch.slice(first, last - first)
+
+
 def word_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of every word; words never cross from one text to the next."""
     inside = ~WHITE[data]
