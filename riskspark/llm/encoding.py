@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from itertools import chain
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,8 @@ from tokenizers import Tokenizer
 
 from riskspark.llm.words import span_hashes, text_blocks
 
+Tool = TypeVar("Tool")
+
 BLOCK_BYTES = 1 << 19
 MAX_WORDS_KEPT = 500_000  # beyond it, only as many as one block needs
 
@@ -157,10 +159,22 @@ class WordEncoder:
                 yield ids[begin:end]
 
 
-@lru_cache(1)
+_tools: dict[tuple[Callable, str], Any] = {}
+
+
+def worker_tool(make: Callable[[str], Tool], vocabulary: str) -> Tool:
+    """What ``make`` builds from a vocabulary file, kept in this worker until it needs
+    another: workers outlive a stage, and word tables are large."""
+    key = make, vocabulary
+    if key not in _tools:
+        _tools.clear()
+        _tools[key] = make(vocabulary)
+    return _tools[key]
+
+
 def encoder(vocabulary: str) -> WordEncoder:
     """This worker's encoder."""
-    return WordEncoder(vocabulary)
+    return worker_tool(WordEncoder, vocabulary)
 
 
 def default_vocabulary() -> str:

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.llm.encoding import WordIds
+from riskspark.llm.encoding import WordIds, worker_tool
 from riskspark.llm.tables import documents, stored
 from riskspark.llm.words import WHITE, mix, span_hashes, text_blocks, word_bounds
 from riskspark.operators.profile import broadcast_if_small
@@ -33,9 +32,8 @@ _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _LINE_END = np.arange(256) == 10
 
 
-@lru_cache(1)
 def _pieces(model: str) -> tuple[WordIds, np.ndarray]:
-    """This worker's word table of a piece vocabulary, and which ids are raw bytes."""
+    """A word table of a piece vocabulary, and which ids are raw bytes."""
     processor = sentencepiece.SentencePieceProcessor(model_file=model)
     size = processor.get_piece_size()
     fallback = np.array([processor.is_byte(i) or processor.is_unknown(i) for i in range(size)])
@@ -81,7 +79,7 @@ def measure(data: np.ndarray, bounds: np.ndarray, model: str) -> dict[str, np.nd
         repeated[again + k] = True
     result["n_repeat_words"] = tally(text_of[repeated])
 
-    table, fallback = _pieces(model)
+    table, fallback = worker_tool(_pieces, model)
     ids, sizes = table.look_up(data, starts, ends, words)
     token_of = np.repeat(text_of, sizes)
     tokens = np.maximum(tally(token_of), 1)
