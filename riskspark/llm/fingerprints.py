@@ -1,10 +1,10 @@
 """Document fingerprints by consistent weighted sampling.
 
-A document's terms are its words, weighted by how often they occur. Every term draws a
-sample value from gamma-distributed numbers that depend on the term alone, and the
-smallest value in each of 64 bins of terms wins. Two documents agree on a bin's winner as
-often as their generalised Jaccard similarity, the sum of the smaller weights over the
-sum of the larger ones. Built-in functions do all of it.
+A document's terms are its words, weighted by how often they occur. Each of 64 positions
+draws its own sample from all the weight: every copy of a word gets a number that depends
+on the word, the copy and the position alone, and the smallest number wins. Two documents
+therefore agree on a position as often as their generalised Jaccard similarity, the sum of
+the smaller weights over the sum of the larger ones. Built-in functions do all of it.
 """
 
 from __future__ import annotations
@@ -14,52 +14,32 @@ from pyspark.sql import functions as F
 
 from riskspark.llm.tables import documents, id_range, partitions, stored
 
-BIN_BITS, NAME_BITS = 6, 26
-
-
-def _share(bits: Column) -> Column:
-    """A number in (0, 1) from the low 32 bits."""
-    return (bits.bitwiseAND(F.lit(0xFFFFFFFF)) + 0.5) * F.lit(2.0 ** -32)
-
-
-def _gamma(bits: Column) -> Column:
-    """A number with the gamma distribution of shape 2 from 64 bits."""
-    return -F.ln(_share(bits) * _share(F.shiftrightunsigned(bits, 32)))
+POSITIONS = 64
 
 
 def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
-    """The fingerprint of each ``text`` by its keys: per bin with terms, in order, the bin
-    and a name of the winning term and weight, in one integer. Texts without words have no
-    row. Where rows already lie together by a key, nothing is shuffled."""
+    """The fingerprint of each ``text`` by its keys: per position, 32 bits that name the
+    winning copy of a word. Texts without words have no row. Where rows already lie
+    together by a key, nothing is shuffled."""
     words = texts.select(*keys, F.explode(F.split("text", "[ \\t-\\r]+")).alias("word"))
     terms = (words.where("word != ''").groupBy(*keys, F.xxhash64("word").alias("term"))
              .agg(F.count("*").alias("weight")))
-    # consistent weighted sampling: the weight's level on a random grid of the term's own
-    drawn = terms.withColumns({"scale": _gamma(F.xxhash64("term", F.lit(1))),
-                               "cost": _gamma(F.xxhash64("term", F.lit(2))), "shift": _share(F.col("term"))})
-    drawn = drawn.withColumn("level", F.floor(F.ln("weight") / F.col("scale") + F.col("shift")))
-    value = F.ln("cost") - F.col("scale") * (F.col("level") - F.col("shift") + 1)
-    rank = F.floor((F.least(F.greatest(value, F.lit(-95.9)), F.lit(31.9)) + 96) * 2 ** 29)  # 36 bits
-    name = F.xxhash64("term", "level").bitwiseAND(F.lit((1 << NAME_BITS) - 1))
-    winners = drawn.groupBy(*keys, F.shiftrightunsigned("term", 64 - BIN_BITS).alias("bin")).agg(
-        F.min(F.shiftleft(rank, NAME_BITS).bitwiseOR(name)).alias("best"))
-    winner = F.shiftleft("bin", NAME_BITS).bitwiseOR(F.col("best").bitwiseAND(F.lit((1 << NAME_BITS) - 1)))
-    return winners.groupBy(*keys).agg(F.sort_array(F.collect_list(F.shiftright(
-        F.shiftleft(winner, 32), 32).cast("int"))).alias("winners"))
+    copies = terms.select(*keys, "term", F.explode(F.sequence(F.lit(1), F.col("weight"))).alias("copy"))
+    copies = copies.select(*keys, F.xxhash64("term", "copy").alias("copy"))
+    least = [F.min(F.xxhash64("copy", F.lit(k))).alias(f"_{k}") for k in range(POSITIONS)]
+    names = [F.shiftright(F.shiftleft(f"_{k}", 32), 32).cast("int") for k in range(POSITIONS)]
+    return copies.groupBy(*keys).agg(*least).select(*keys, F.array(*names).alias("winners"))
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """The share of bins, of those that either has, in which two fingerprints agree. It
-    estimates the texts' similarity; two empty fingerprints are alike."""
-    def bins(winners: Column) -> Column:
-        return F.transform(winners, lambda w: F.shiftrightunsigned(w, NAME_BITS))
-
-    either = F.size(F.array_union(bins(one), bins(other)))
-    return F.when(either == 0, 1.0).otherwise(F.size(F.array_intersect(one, other)) / either)
+    """The share of positions in which two fingerprints agree. It estimates the texts'
+    similarity; two empty fingerprints are alike."""
+    same = F.size(F.filter(F.zip_with(one, other, lambda a, b: a == b), lambda equal: equal))
+    return F.when(F.size(one) + F.size(other) == 0, 1.0).otherwise(same / POSITIONS)
 
 
 def as_text(winners: Column) -> Column:
-    """Eight hexadecimal digits a bin."""
+    """Eight hexadecimal digits a position."""
     return F.array_join(F.transform(winners, lambda w: F.right(F.lpad(F.hex(w), 16, "0"), F.lit(8))), "")
 
 
