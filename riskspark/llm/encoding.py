@@ -1,13 +1,15 @@
 """Token ids of text columns from a byte-level BPE vocabulary file.
 
 The tokenizer encodes each distinct word once per worker; documents are put
-together from the stored ids. Texts are cut only where the vocabulary's own split
-pattern always cuts, so the ids equal those of encoding the whole text.
+together from the stored ids. Texts are cut only around the vocabulary's added tokens
+and where its own split pattern always cuts, so the ids equal those of encoding the
+whole text.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from itertools import chain
 from typing import Any, TypeVar
@@ -35,9 +37,10 @@ _MARK[48:58] = False
 _MARK[ord("'")] = False  # begins contractions such as 's
 
 
-def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Starts of the pieces: texts, words with the space before them, marks that
-    follow a letter, and single line ends between visible characters."""
+def _cuts(data: np.ndarray, bounds: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Starts of the pieces: texts, added tokens (rows of start and end) and what follows
+    them, words with the space before them, marks that follow a letter, and single line
+    ends between visible characters."""
     cut = np.zeros(len(data) + 1, bool)
     if len(data) > 1:
         cut[:-2] = (data[:-1] == 32) & _NO_SPACE[data[1:]]
@@ -46,7 +49,12 @@ def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         line_end = (data[1:-1] == 10) & _VISIBLE[data[:-2]] & _VISIBLE[data[2:]]
         cut[1:-2] |= line_end
         cut[2:-1] |= line_end
-    cut[bounds] = True
+    for start, end in tokens.tolist():
+        cut[start:end] = False
+    edges = np.append(bounds, tokens)
+    before = edges[edges > 0] - 1
+    cut[before[data[before] == 32]] = False  # white space at an end stays together
+    cut[edges] = True
     return np.flatnonzero(cut[:-1])
 
 
@@ -132,14 +140,23 @@ class WordEncoder:
 
     def __init__(self, vocabulary: str) -> None:
         tokenizer = Tokenizer.from_file(vocabulary)
-        tokenizer.encode_special_tokens = True  # their strings are plain text here
+        added = sorted((t.content for t in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self._added = re.compile(b"|".join(re.escape(t.encode()) for t in added) or b"(?!)")
         self.size = tokenizer.get_vocab_size()
         self._words = WordIds(lambda texts: [
             e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
 
+    def _tokens(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Start and end of every added token that stands in a text."""
+        text = data.tobytes()
+        found = [] if not self._added.search(text) else [
+            m.span() for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist())
+            for m in self._added.finditer(text, begin, end)]
+        return np.array(found, np.int64).reshape(-1, 2)
+
     def encode_block(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a block, and each text's bounds in them."""
-        starts = _cuts(data, bounds)
+        starts = _cuts(data, bounds, self._tokens(data, bounds))
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(bounds), np.int64)
         if len(starts) > MAX_WORDS_KEPT // 2:  # one very long text: in halves
