@@ -31,7 +31,7 @@ def token_pieces(docs: DataFrame, vocabulary: str | None = None, capacity: int =
     number, start in the document, length and the ids' checksum (or the ids too)."""
     vocabulary = vocabulary or default_vocabulary()
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
-    schema += ", ids array<long>" if with_ids else ""
+    schema += ", ids array<int>" if with_ids else ""
     names = [c.split()[0] for c in schema.split(", ")]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,9 +45,9 @@ def token_pieces(docs: DataFrame, vocabulary: str | None = None, capacity: int =
                 for number, (begin, end) in enumerate(zip(starts, [*starts[1:], len(ids)])):
                     part = ids[begin:end]
                     rows.append((doc_id, number, begin, end - begin, zlib.crc32(part.tobytes()),
-                                 *([part] if with_ids else [])))
+                                 *([part.astype(np.int32)] if with_ids else [])))
             columns = list(zip(*rows)) or [()] * len(names)
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
+            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
