@@ -32,17 +32,29 @@ _STATEMENT = re.compile(
     r"""(?<![\w.$-])(?P<quote>["']?)(?P<name>[A-Za-z_$][\w.$-]{0,99})(?P=quote)[ \t]*(?::=|=>|[:=])(?!=)[ \t]*""")
 _TERM = re.compile(
     r"""(?P<quote>["'`])(?P<literal>(?:(?!(?P=quote))[^\\\n]|\\.)*)(?P=quote)"""
-    r"""|\$?\{?(?P<name>[A-Za-z_$][\w.$]*)\}?(?![\w+/=-])|(?P<bare>[^\s"'`,;(){}\[\]]+)""")
+    r"""|\$?\{?(?P<name>[A-Za-z_$][\w.$]*)\}?(?![\w.$+/=!@#%^&*~-])|(?P<bare>[^\s"'`,;(){}\[\]]+)""")
 _PLUS = re.compile(r"[ \t]*\+[ \t]*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
 
+#: Values that are as a whole a path of word-like parts, an address without a password, a
+#: placeholder or masked.
+_HARMLESS = re.compile(
+    r"(?:~|\.{1,2})?(?:/\.?(?:[A-Z]?[a-z]{2,}|[A-Z]{2,}|[A-Za-z])\d{0,3}"
+    r"(?:[._ -](?:(?:[A-Z]?[a-z]+|[A-Z]+)\d{0,3}|\d+))*)+/?"
+    r"|\.[a-z]+(?:[._-][a-z]+)*"
+    r"|[A-Za-z][A-Za-z0-9+.-]*://[^\s@]*"
+    r"|\$?\{[^{}]*\}|\{\{[^{}]*\}\}|\$\([^()]*\)|<[^<>]*>|%\w+%|%\(\w+\)s"
+    r"|\$(?:[A-Za-z_]+|[A-Z][A-Z0-9]*(?:_[A-Z0-9]+)+)"
+    r"|.{0,4}\*{3,}.{0,4}")
+
 #: How much a part of a name says that its value is a secret.
 _SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "secret": 1.0, "credential": 0.9,
     "credentials": 0.9, "apikey": 1.0, "token": 0.8, "auth": 0.6, "private": 0.5, "access": 0.4,
     "signing": 0.5, "encryption": 0.5, "api": 0.4, "key": 0.4,
     "public": -0.8, "name": -0.6, "id": -0.5, "url": -0.6, "path": -0.6, "file": -0.6, "length": -0.8,
-    "type": -0.6, "count": -0.8, "field": -0.5, "expiry": -0.8, "hint": -0.6}
+    "type": -0.6, "count": -0.8, "field": -0.5, "expiry": -0.8, "hint": -0.6,
+    "label": -0.8, "prompt": -0.8, "message": -0.8, "error": -0.8, "placeholder": -0.8, "help": -0.8}
 
 Span = tuple[str, int, int]
 
@@ -67,7 +79,7 @@ def name_score(name: str) -> float:
 
 def literal_score(value: str, quoted: bool) -> float:
     """How much a literal looks like a secret and not like a word, path or placeholder."""
-    if len(value) < LEAST_LITERAL or re.search(r"\s|^[<$%{]|://|^[./~]|\*{3}", value):
+    if len(value) < LEAST_LITERAL or not value.strip() or _HARMLESS.fullmatch(value):
         return 0.0
     kinds = sum(bool(re.search(k, value)) for k in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
     varied = min(len(set(value)) / LEAST_LITERAL, 1.0)
