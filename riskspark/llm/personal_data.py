@@ -1,7 +1,7 @@
 """Personal data in texts: e-mail and IP addresses, card and phone numbers.
 
 Patterns find the standard forms. A character tagger (LSTM with CRF transitions), trained
-on the spans they find in a sample and on the same numbers written in national form,
+on spans of every kind that they find across the corpus and on the same numbers written in national form,
 adds what the patterns miss. It reads overlapping windows around every digit and "@",
 without which no span of these kinds exists; per text, the set of spans with the
 highest total score wins. Offsets count code points.
@@ -16,14 +16,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from riskspark.llm.tables import documents
 from riskspark.llm.tagger import Tagger, symbols, train_tagger
 from riskspark.llm.words import text_slices
 
 KINDS = ["email", "ip", "card", "phone"]
-TRAINING_DOCUMENTS = 3000  # looked through for spans to learn from
+TRAINING_PARTS = 300  # of texts, for each kind and for signs outside any span
+PART, BEFORE = 400, 100  # characters of a part, and those before what it shows
 TRAINING_WINDOWS = 600
 WINDOW, STRIDE, MARGIN = 96, 48, 24
 BATCH_WINDOWS = 512
@@ -103,12 +105,52 @@ def _tags(text: str, start: int, spans: list[Span]) -> np.ndarray:
     return tags
 
 
+def _shown(text: str) -> Iterator[tuple[str, int]]:
+    """What a text can teach: each span's kind and start, and the first digit or "@" that
+    is in none, as ``""``."""
+    spans = pattern_spans(text)
+    yield from ((kind, start) for kind, start, _ in spans)
+    covered = sorted((start, end) for _, start, end in spans)
+    at, number = _TRIGGER.search(text), 0
+    while at:
+        while number < len(covered) and covered[number][1] <= at.start():
+            number += 1
+        if number == len(covered) or at.start() < covered[number][0]:
+            yield "", at.start()
+            return
+        at = _TRIGGER.search(text, covered[number][1])
+
+
+def training_parts(docs: DataFrame) -> list[tuple[str, str]]:
+    """Kinds and parts of texts that show them, drawn by hash from all texts: up to
+    ``TRAINING_PARTS`` different ones of each kind, whatever the order of the rows."""
+    def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least: dict[str, dict[int, str]] = {kind: {} for kind in ["", *KINDS]}
+        for batch in text_slices(batches):
+            for text in batch.column("text").to_pylist():
+                for kind, start in _shown(text):
+                    begin = max(start - BEFORE, 0)
+                    part = text[begin:begin + PART]
+                    place = hashlib.blake2b(part.encode(), digest_size=8).digest()
+                    least[kind][int.from_bytes(place, signed=True)] = part
+                    if len(least[kind]) > 2 * TRAINING_PARTS:
+                        least[kind] = dict(sorted(least[kind].items())[:TRAINING_PARTS])
+        rows = [(kind, *part) for kind, parts in least.items() for part in sorted(parts.items())[:TRAINING_PARTS]]
+        yield pa.RecordBatch.from_pylist(
+            [dict(zip(("kind", "place", "text"), row)) for row in rows],
+            pa.schema([("kind", pa.string()), ("place", pa.int64()), ("text", pa.string())]))
+
+    parts = docs.select("text").where("text rlike '[0-9@]'").mapInArrow(drawn, "kind string, place long, text string")
+    order = F.row_number().over(Window.partitionBy("kind").orderBy("place"))
+    parts = parts.dropDuplicates(["kind", "place"]).withColumn("number", order).where(F.col("number") <= TRAINING_PARTS)
+    return [(r.kind, r.text) for r in sorted(parts.collect(), key=lambda r: (r.number, r.kind))]
+
+
 def train(docs: DataFrame) -> Tagger | None:
-    """A tagger for a corpus, from the first texts with digits; None where none has a span."""
-    found = (docs.select("text").where("text rlike '[0-9@]'").limit(TRAINING_DOCUMENTS)
-             .selectExpr("substring(text, greatest(regexp_instr(text, '[0-9@]') - 100, 1), 400) AS text"))
+    """A tagger for a corpus, from parts of its texts that show every kind in turn; None
+    where no text has a span."""
     codes, tags = [], []
-    for (text,) in found.collect():
+    for _, text in training_parts(docs):
         spans = pattern_spans(text)
         variants = [(text, spans)]
         for kind, begin, end in spans:
@@ -121,10 +163,11 @@ def train(docs: DataFrame) -> Tagger | None:
             for start in _windows(text):
                 codes.append(symbols(text[start:start + WINDOW], WINDOW))
                 tags.append(_tags(text, start, spans))
+        if len(codes) >= TRAINING_WINDOWS:
+            break
     if not any(t.any() for t in tags):
         return None
-    order = np.random.default_rng(0).permutation(len(codes))[:TRAINING_WINDOWS]
-    return train_tagger(np.array(codes)[order], np.array(tags)[order], 1 + 2 * len(KINDS))
+    return train_tagger(np.array(codes), np.array(tags), 1 + 2 * len(KINDS))
 
 
 def reconcile(spans: list[tuple[float, str, int, int]]) -> list[Span]:
