@@ -1,10 +1,11 @@
 """Personal data in texts: e-mail and IP addresses, card and phone numbers.
 
 Patterns find the standard forms. A character tagger (LSTM with CRF transitions), trained
-on spans of every kind that they find across the corpus and on the same numbers written in national form,
-adds what the patterns miss. It reads overlapping windows around every digit and "@",
-without which no span of these kinds exists; per text, the set of spans with the
-highest total score wins. Offsets count code points.
+on spans of every kind that they find across the corpus and on the same numbers written
+in national form, adds what the patterns miss. Its e-mail addresses may have letters
+beyond ASCII, its IP addresses have the standard form. It reads overlapping windows
+around every digit and "@", without which no span of these kinds exists; per text, the
+set of spans with the highest total score wins. Offsets count code points.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TRIGGER = re.compile(r"[0-9@]")
 #: What the tagger's spans of these kinds must look like.
-_FORMS = {"ip": _IP, "phone": re.compile(r"[0-9(][0-9()]*[ .-][0-9() .-]*[0-9]")}
+_FORMS = {"email": re.compile(r"[\w.%+'-]+@[\w-]+(?:\.[\w-]+)+"), "ip": _IP, "phone": re.compile(r"[0-9(][0-9()]*[ .-][0-9() .-]*[0-9]")}
 
 Span = tuple[str, int, int]
 
@@ -220,7 +221,7 @@ def all_spans(texts: list[str], tagger: Tagger | None) -> list[tuple[list[Span],
         added = []
         for kind, start, end in more:
             whole = not (text[start - 1:start].isalnum() or text[end:end + 1].isalnum())
-            form = _FORMS[kind].fullmatch(text, start, end) if kind in _FORMS else kind != "email"
+            form = kind not in _FORMS or _FORMS[kind].fullmatch(text, start, end)
             if (whole and form and _valid(kind, text[start:end])
                     and all(e <= start or end <= s for _, s, e in base)):
                 added.append((kind, start, end))
