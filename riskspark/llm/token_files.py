@@ -55,6 +55,12 @@ def _dictionary(folder: str, name: str) -> zstandard.ZstdCompressionDict | None:
     return zstandard.ZstdCompressionDict(data) if data else None
 
 
+def dictionary_sample(docs: DataFrame) -> DataFrame:
+    """About ``DICTIONARY_DOCUMENTS`` texts from the whole table; all texts of a small one."""
+    share = DICTIONARY_DOCUMENTS / max(docs.count(), 1)
+    return docs.select("text").sample(share, seed=0) if share < 1 else docs.select("text")
+
+
 def train_dictionary(samples: list[bytes]) -> bytes:
     """A dictionary from serialized id arrays; few samples are used as they are."""
     samples = [s for s in samples if s]
@@ -111,7 +117,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = Non
     vocabulary = vocabulary or default_vocabulary()
     width = 2 if encoder(vocabulary).size <= 1 << 16 else 4
     kind = np.dtype(f"<u{width}")
-    sample = docs.select("text").limit(DICTIONARY_DOCUMENTS)
+    sample = dictionary_sample(docs)
 
     def serialized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
