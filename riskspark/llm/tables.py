@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from riskspark.sources.storage import shared_dir
 
+BROADCAST_ROWS = 100_000  # of narrow tables, under 10 MB
+SPREAD = 32
+
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path that nothing uses yet, in the folder that all executors share."""
@@ -25,8 +28,26 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+
+
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(tables_dir, "documents.parquet"))
+    return read_table(spark, tables_dir, "documents")
+
+
+def joined_facts(rows: DataFrame, facts: DataFrame, keys: str | list[str], dealt_by: str | list[str]) -> DataFrame:
+    """Rows with the facts about their key, null where there are none. ``facts`` has each key
+    once, while most rows may share one. Few facts go to all executors; of more, every one
+    goes to ``SPREAD`` places, over which ``dealt_by`` deals the rows of a key."""
+    keys, dealt_by = ([c] if isinstance(c, str) else c for c in (keys, dealt_by))
+    facts = stored(facts, "facts")
+    if facts.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(facts), keys, "left")
+    places = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
+    place = F.pmod(F.xxhash64(*dealt_by), F.lit(SPREAD)).cast("int")
+    return (rows.withColumn("_place", place).join(facts.withColumn("_place", places), [*keys, "_place"], "left")
+            .drop("_place"))
 
 
 def partitions(spark: SparkSession) -> int:
