@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from riskspark.sources.storage import shared_dir
 
-BROADCAST_ROWS = 100_000  # of narrow tables, under 10 MB
-SPREAD = 32
+BROADCAST_ROWS = 500_000  # of narrow tables, about 50 MB
+SPREAD = 16
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
