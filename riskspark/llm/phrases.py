@@ -2,10 +2,10 @@
 
 Texts are a weighted graph: its nodes are three words in a row, its edges the four-word
 sequences that lead from one to the next. Edges are counted; how often a shorter phrase
-occurs follows from the flow through it, which is what leaves it plus what ends there. Where
-a pair of words is rare, no phrase can be common, so texts are cut there first. What remains
-in one piece stays one path, and equal paths (copied passages, boilerplate) are summed
-before they are taken apart into edges.
+occurs follows from the flow through it, which is what leaves it plus what ends there. No
+common phrase holds a rare pair or triple of words, so texts are cut at those first. What
+remains in one piece stays one path, and equal paths (copied passages, boilerplate) are
+summed before they are taken apart into edges.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +30,7 @@ NO_LANGUAGE = "und"
 BLOCK_BYTES = 2 << 20
 PATH_WORDS = 512  # longer paths are cut, with the words that their last edges need
 FILTER_BITS = 1 << 27
+HASH_BITS = 36
 
 _ENDS = np.isin(np.arange(256), [*b".,;:!?", 10, 11, 12, 13])
 _BETWEEN = _ENDS | np.isin(np.arange(256), [9, 32])
@@ -54,8 +54,7 @@ def _blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 
 
 def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Start, end and text of every word, whether the next one follows it in the same piece,
-    and a hash of the two."""
+    """Start, end, text and hash of every word, and whether the next follows in the same piece."""
     padded = np.ones(len(data) + 2, bool)
     padded[1:-1] = _BETWEEN[data]
     edge = np.zeros(len(data) + 1, bool)
@@ -65,25 +64,43 @@ def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     texts = np.searchsorted(bounds, starts, side="right") - 1
     pieces = np.cumsum(_ENDS[data])[starts] if len(starts) else starts
     follows = (pieces[1:] == pieces[:-1]) & (texts[1:] == texts[:-1])
-    words = span_hashes(data, starts, ends, lower=True, between=_BETWEEN)
-    return starts, ends, texts, follows, mix(words[:-1] * np.uint64(3) + words[1:])
+    return starts, ends, texts, span_hashes(data, starts, ends, lower=True, between=_BETWEEN), follows
 
 
-def common_pairs(docs: DataFrame, least: int, bits: int) -> np.ndarray:
+def _pairs(words: np.ndarray) -> np.ndarray:
+    return mix(words[:-1] * np.uint64(3) + words[1:]) >> np.uint64(64 - HASH_BITS)
+
+
+def _triples(words: np.ndarray) -> np.ndarray:
+    return mix(mix(words[:-2] * np.uint64(3) + words[1:-1]) * np.uint64(3) + words[2:]) >> np.uint64(64 - HASH_BITS)
+
+
+def _passes(hashes: np.ndarray, common: np.ndarray) -> np.ndarray:
+    slots = hashes & np.uint64(8 * len(common) - 1)
+    return (common[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+
+def common_sequences(docs: DataFrame, least: int, bits: int, pairs: np.ndarray | None = None) -> np.ndarray:
     """A filter of ``bits`` bits that lets every pair of words pass which occurs ``least``
-    times or more, and few others. Pairs are counted exactly; the filter's size is fixed."""
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    times or more, and few others; given the filter of ``pairs``, one of three words. The
+    filter's size is fixed. Hashes that fall together count together, so nothing common is
+    ever missed."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, bounds in _blocks(batch.column("text")):
-                *_, follows, hashes = _words(data, bounds)
-                found, counts = np.unique(hashes[follows], return_counts=True)
-                yield pa.record_batch([found.view(np.int64), counts.astype(np.int32)], ["pair", "n"])
-
-    common = (docs.select("text").mapInArrow(pairs, "pair long, n int").groupBy("pair")
+                *_, words, whole = _words(data, bounds)
+                hashes = _pairs(words)
+                if pairs is not None:
+                    whole = whole & _passes(hashes, pairs)
+                    hashes, whole = _triples(words), whole[:-1] & whole[1:]
+                found, counts = np.unique(hashes[whole], return_counts=True)
+                yield pa.record_batch([found.view(np.int64), counts.astype(np.int32)], ["sequence", "n"])
+
+    common = (docs.select("text").mapInArrow(counted, "sequence long, n int").groupBy("sequence")
               .agg(F.sum("n").alias("n")).where(F.col("n") >= least))
-    slot = F.col("pair").bitwiseAND(F.lit(bits - 1))
+    slot = F.col("sequence").bitwiseAND(F.lit(bits - 1))
     packed = common.groupBy(F.shiftright(slot, 3).cast("int").alias("byte")).agg(
-        F.bit_or(F.expr(f"cast(shiftleft(1, cast(pair & 7 as int)) as int)")).alias("bits")).toArrow()
+        F.bit_or(F.expr("shiftleft(1, cast(sequence & 7 as int))")).alias("bits")).toArrow()
     found = np.zeros(bits // 8, np.uint8)
     found[packed.column("byte").to_numpy()] = packed.column("bits").to_numpy()
     return found
@@ -107,36 +124,46 @@ def _joined(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.nd
     return pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(text))
 
 
-def word_paths(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """How often each path occurs in a language: words in a row of which any two neighbours
-    pass the filter ``common``. The last ``extra`` words of a path begin the next one."""
-    kept = docs.sparkSession.sparkContext.broadcast(common)
+def _paths(words: np.ndarray, follows: np.ndarray, pairs: np.ndarray, triples: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The first word of each path, the one after its last, and how many at its end begin
+    the next path. Paths hold common pairs and triples only: two that meet in a rare triple
+    share the word in its middle."""
+    linked = follows & _passes(_pairs(words), pairs)
+    rare = linked[:-1] & linked[1:] & ~_passes(_triples(words), triples)
+    begins = np.ones(len(words) + 1, bool)
+    begins[1:-1] = ~linked
+    begins[1:-2] |= rare
+    shared = np.zeros(len(words) + 1, np.int64)
+    shared[1:-2] = rare
+    first = np.flatnonzero(begins)
+    first, after = first[:-1], first[1:]
+    parts = -(-(after - first) // PATH_WORDS)
+    number = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    first = np.repeat(first, parts) + number * PATH_WORDS
+    own = np.minimum(first + PATH_WORDS, np.repeat(after, parts))
+    last = np.minimum(own + LONGEST - 1, np.repeat(after + shared[after], parts))
+    return first, last, last - own
+
+
+def word_paths(docs: DataFrame, pairs: np.ndarray, triples: np.ndarray) -> DataFrame:
+    """How often each path occurs in a language: words in a row of which any two and three
+    neighbours pass their filter. The last ``extra`` words of a path begin the next one."""
+    kept = docs.sparkSession.sparkContext.broadcast((pairs, triples))
 
     def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passing = kept.value
         for batch in batches:
             languages = batch.column("lang").dictionary_encode()
             for row, data, bounds in _blocks(batch.column("text")):
-                starts, ends, texts, follows, pairs = _words(data, bounds)
+                starts, ends, texts, words, follows = _words(data, bounds)
                 if not len(starts):
                     continue
-                slots = pairs & np.uint64(8 * len(passing) - 1)
-                linked = follows & ((passing[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 > 0)
-                first = np.append(0, np.flatnonzero(~linked) + 1)
-                last = np.append(first[1:], len(starts))
-                parts = -(-(last - first) // PATH_WORDS)
-                number = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-                first = np.repeat(first, parts) + number * PATH_WORDS
-                end = np.repeat(last, parts)
-                last = np.minimum(first + PATH_WORDS + LONGEST - 1, end)
-                extra = np.maximum(last - first - PATH_WORDS, 0)
+                first, last, extra = _paths(words, follows, *kept.value)
                 found = pa.table({"lang": languages.indices.take(pa.array(row + texts[first])),
                                   "path": _joined(data, starts, ends, first, last), "extra": extra.astype(np.int32)})
                 found = found.group_by(["lang", "path", "extra"], use_threads=False).aggregate([([], "count_all")])
-                found = found.combine_chunks()
-                yield pa.record_batch([
-                    pc.take(languages.dictionary, found["lang"].combine_chunks()), found["path"].combine_chunks().cast(pa.string()),
-                    found["extra"].combine_chunks(), found["count_all"].combine_chunks()], ["lang", "path", "extra", "n"])
+                language, path, extra, n = (found[c].combine_chunks() for c in ("lang", "path", "extra", "count_all"))
+                yield pa.record_batch([languages.dictionary.take(language), path.cast(pa.string()), extra, n],
+                                      ["lang", "path", "extra", "n"])
 
     rows = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
     return (rows.mapInArrow(paths, "lang string, path string, extra int, n long")
@@ -194,9 +221,11 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, most: int = KEPT, bi
     one. A phrase is taken if it occurs ``least`` times and isn't mostly part of one longer
     phrase; its score is 2,000,000 a / (l + r), rounded down, at its weakest cut. Null and empty texts
     have no words, and texts may be of any length. ``bits``, a power of two, bounds the
-    filter of common pairs; a small one costs time but changes no result."""
+    filters of common words in a row; small ones cost time but change no result."""
     texts = docs.select("lang", "text")
-    counts = phrase_counts(stored(word_paths(texts, common_pairs(texts, least, bits)), "paths"))
+    pairs = common_sequences(texts, least, bits)
+    triples = common_sequences(texts, least, bits, pairs)
+    counts = phrase_counts(stored(word_paths(texts, pairs, triples), "paths"))
     common = [table.where(F.col("n") >= least).select(
         "lang", "words", F.concat_ws(" ", "words").alias("phrase"), F.lit(size).alias("size"), F.col("n").alias("a"))
         for size, table in counts.items()]
