@@ -23,6 +23,7 @@ from riskspark.llm.words import span_hashes, text_blocks
 Tool = TypeVar("Tool")
 
 BLOCK_BYTES = 1 << 19
+WORDS_AT_ONCE = 2000  # a library's answers are much larger than the ids in them
 MAX_WORDS_KEPT = 500_000  # beyond it, only as many as one block needs
 
 _NO_SPACE = np.zeros(256, bool)  # bytes that cannot begin a white-space character
@@ -91,7 +92,8 @@ class WordIds:
         return places
 
     def _learn(self, words: np.ndarray, texts: list[str]) -> None:
-        encoded = self._encode(texts)
+        encoded = [ids for first in range(0, len(texts), WORDS_AT_ONCE)
+                   for ids in self._encode(texts[first:first + WORDS_AT_ONCE])]
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
         ids = np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum()))
         begin, known = int(self._starts[self._known]), self._known + len(words)
@@ -139,6 +141,7 @@ class WordEncoder:
     """Encodes blocks of text with a byte-level BPE vocabulary."""
 
     def __init__(self, vocabulary: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # each core has a task of its own
         tokenizer = Tokenizer.from_file(vocabulary)
         added = sorted((t.content for t in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
         self._added = re.compile(b"|".join(re.escape(t.encode()) for t in added) or b"(?!)")

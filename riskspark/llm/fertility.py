@@ -64,9 +64,8 @@ def measure(data: np.ndarray, bounds: np.ndarray, model: str) -> dict[str, np.nd
     line_ends = np.append(line_starts[1:], len(data))
     line_ends -= data[line_ends - 1] == 10
     worded = np.searchsorted(starts, line_ends) > np.searchsorted(starts, line_starts)
-    line_starts, line_ends = line_starts[worded], line_ends[worded]
-    line_of = np.searchsorted(bounds, line_starts, side="right") - 1
-    lines = span_hashes(data, line_starts, line_ends, between=_LINE_END)
+    lines = span_hashes(data, line_starts, line_ends, between=_LINE_END)[worded]
+    line_of = np.searchsorted(bounds, line_starts[worded], side="right") - 1
     result["n_dup_lines"] = tally(line_of) - tally(line_of[_first_of_kind(line_of, lines)[0]])
 
     words = span_hashes(data, starts, ends, between=WHITE)

@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.llm.encoding import default_vocabulary, encoder
+from riskspark.llm.encoding import BLOCK_BYTES, default_vocabulary, encoder
 from riskspark.llm.tables import documents, partitions, ranked, stored
-from riskspark.llm.words import text_slices
+from riskspark.llm.words import text_blocks
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
@@ -28,27 +28,34 @@ def token_pieces(docs: DataFrame, vocabulary: str | None = None, capacity: int =
                  end_id: int = END_OF_DOCUMENT, with_ids: bool = False) -> DataFrame:
     """Encode whole texts (null: empty) with an end id each, and cut those longer than
     a sequence into full pieces, the remainder coming first. Per piece: doc_id, its
-    number, start in the document, length and the ids' checksum (or the ids too)."""
+    number, start in the document, length and the ids' checksum. ``with_ids`` adds the ids
+    themselves, as little-endian unsigned 32-bit integers."""
     vocabulary = vocabulary or default_vocabulary()
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
-    schema += ", ids array<int>" if with_ids else ""
+    schema += ", ids binary" if with_ids else ""
     names = [c.split()[0] for c in schema.split(", ")]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            rows = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(),
-                                   encoder(vocabulary).encode(batch.column("text"))):
-                ids = np.append(ids, np.uint32(end_id))
-                first = len(ids) % capacity or min(len(ids), capacity)
-                starts = [0, *range(first, len(ids), capacity)]
-                for number, (begin, end) in enumerate(zip(starts, [*starts[1:], len(ids)])):
-                    part = ids[begin:end]
-                    rows.append((doc_id, number, begin, end - begin, zlib.crc32(part.tobytes()),
-                                 *([part.astype(np.int32)] if with_ids else [])))
-            columns = list(zip(*rows)) or [()] * len(names)
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+        for batch in batches:
+            for row, _, data, bounds in text_blocks(batch.column("text"), BLOCK_BYTES):
+                ids, at = encoder(vocabulary).encode_block(data, bounds)
+                ids = np.insert(ids, at[1:], end_id).astype("<u4")
+                sizes = np.diff(at) + 1
+                parts = -(-sizes // capacity)
+                text = np.repeat(np.arange(len(sizes)), parts)
+                number = np.arange(len(text)) - np.repeat(np.cumsum(parts) - parts, parts)
+                head = (sizes - (parts - 1) * capacity)[text]  # the tokens of a text's first piece
+                length = np.where(number > 0, capacity, head)
+                ends = np.cumsum(length)
+                columns = [batch.column("doc_id").take(pa.array(row + text)), pa.array(number.astype(np.int32)),
+                           pa.array(np.where(number > 0, head + (number - 1) * capacity, 0)), pa.array(length),
+                           pa.array([zlib.crc32(ids[end - size:end]) for end, size in zip(ends.tolist(), length.tolist())],
+                                    pa.int64())]
+                if with_ids:
+                    offsets = np.append(0, 4 * ends).astype(np.int32)
+                    columns.append(pa.Array.from_buffers(
+                        pa.binary(), len(text), [None, pa.py_buffer(offsets), pa.py_buffer(ids)]))
+                yield pa.record_batch(columns, names)
 
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
@@ -106,15 +113,24 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
                    [F.col("doc_id"), F.col("piece")], "_rank")
     fits = ((ranks.length == places.length) & (ranks["_rank"] >= places["_first"])
             & (ranks["_rank"] < places["_end"]))
-    return (ranks.join(places, fits).drop(places.length)
+    return (ranks.join(F.broadcast(places), fits).drop(places.length)  # many pieces are full, of one length
             .withColumn("sequence_id", F.col("_sequence") + F.col("_rank") - F.col("_first"))
             .select(*pieces.columns, "sequence_id", "offset"))
 
 
+def packed_tokens(docs: DataFrame) -> DataFrame:
+    """Encode and pack documents; the pieces come with their token ids, which are moved once,
+    when all places are known."""
+    pieces = stored(token_pieces(docs, with_ids=True).withColumn("_row", F.monotonically_increasing_id()), "token-pieces")
+    places = pack(pieces.select("_row", "doc_id", "piece", "length"))
+    return pieces.join(places.select("_row", "sequence_id", "offset"), "_row").drop("_row")
+
+
 def sequences(packed: DataFrame) -> DataFrame:
     """The token ids of every sequence, from packed pieces that carry their ids."""
-    parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
-    return packed.groupBy("sequence_id").agg(F.flatten(parts["ids"]).alias("ids"))
+    parts = packed.groupBy("sequence_id").agg(F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("parts"))
+    joined = F.aggregate("parts", F.lit(b""), lambda ids, part: F.concat(ids, part["ids"]))
+    return parts.select("sequence_id", joined.alias("ids"))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,7 +55,8 @@ def luhn(digits: list[int]) -> bool:
 
 def _valid(kind: str, text: str) -> bool:
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in text.split("."))
+        parts = [part.lstrip("0") or "0" for part in text.split(".")]
+        return all(len(part) <= 3 and int(part) <= 255 for part in parts)
     if kind == "card":
         digits = _digits(text)
         return 13 <= len(digits) <= 19 and luhn(digits)
