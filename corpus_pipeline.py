@@ -42,7 +42,7 @@ def masked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and place their pieces, with their token ids, in training
     sequences; ``packing.sequences`` puts the ids of each sequence together."""
-    return packing.pack(stored(packing.token_pieces(docs, with_ids=True), "token-pieces"))
+    return packing.packed_tokens(docs)
 
 
 STAGES = [
