@@ -120,18 +120,21 @@ def exact_quantiles(
     fractions: Sequence[float],
     n_buckets: int | None = None,
     denominator: int = 1_000_000,
+    count_col: str | None = None,
 ) -> DataFrame:
     """Linearly interpolated quantiles per group, exact (numpy's default).
 
     For n non-null values sorted ascending, quantile q is the value at
     position q (n - 1), interpolated between its two neighbours. Positions
     are computed in integers, with q taken as a multiple of 1 / denominator,
-    so a quantile that falls on a value is that value exactly. Returns
+    so a quantile that falls on a value is that value exactly. ``count_col``
+    says how many rows each one stands for (default: itself). Returns
     (group..., q, n, value). Groups with no values are absent.
     """
     group_cols = list(group_cols)
     vals = values.where(F.col(value_col).isNotNull())
-    counts = vals.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("n"))
+    rows = F.sum(count_col) if count_col else F.count(F.lit(1))
+    counts = vals.groupBy(*group_cols, value_col).agg(rows.alias("n"))
     sizes = counts.groupBy(*group_cols).agg(F.sum("n").alias("n_total"))
     qs = F.array(*[F.struct(F.lit(float(q)).alias("q"),
                             F.lit(int(round(q * denominator))).cast("long").alias("_qi"))

@@ -239,11 +239,12 @@ def threshold_metrics(preds: DataFrame, group_cols: Sequence[str] = ("run_id",),
 
 
 def quantile_edges(preds: DataFrame, group_cols: Sequence[str], n_bins: int,
-                   score: str = "pd_default") -> DataFrame:
-    """Per group, the n_bins + 1 interpolated quantile edges as an array."""
+                   score: str = "pd_default", count_col: str | None = None) -> DataFrame:
+    """Per group, the n_bins + 1 interpolated quantile edges as an array. ``count_col`` says
+    how many rows each one stands for."""
     g = list(group_cols)
     qs = exact_quantiles(clean(preds, score), g, score, [j / n_bins for j in range(n_bins + 1)],
-                         denominator=n_bins)
+                         denominator=n_bins, count_col=count_col)
     return qs.groupBy(*g).agg(
         F.transform(F.sort_array(F.collect_list(F.struct("q", "value"))),
                     lambda s: s["value"]).alias("edges"))

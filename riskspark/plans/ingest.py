@@ -12,7 +12,6 @@ idempotent, so a replayed or resumed batch can never change the result
 from __future__ import annotations
 
 import os
-from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,29 +68,19 @@ def ingest_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored
 
 
-def _day_bounds(d0: date, d1: date):
-    start = datetime(d0.year, d0.month, d0.day, tzinfo=timezone.utc)
-    end = datetime(d1.year, d1.month, d1.day, tzinfo=timezone.utc) + timedelta(days=1)
-    return start, end
-
-
-def upsert_daily(spark: SparkSession, feed: DataFrame, store: VersionedStore,
-                 days_per_commit: int = 31) -> DataFrame:
-    """Apply the feed's daily batches in date order. Each commit records how many
-    rows of every day are merged, so a restart goes on with the days that are
-    new or have had rows delivered since. Consecutive days are merged ``days_per_commit`` at a time
-    (the merge is associative, so this equals applying them one by one) and
-    each group ends with a commit naming its last day."""
-    rows = {r.d.isoformat(): r["count"] for r in
-            feed.groupBy(utc_day(F.col("received_at")).alias("d")).count().collect()}
+def upsert_daily(feed: DataFrame, store: VersionedStore) -> DataFrame:
+    """Apply the feed's daily batches in date order, one commit each. A commit records how many
+    rows of every day are merged, so a restart goes on with the days that are new or have had
+    rows delivered since."""
+    day = F.coalesce(utc_day(F.col("received_at")).cast("string"), F.lit("undated"))
+    rows = {r.day: r["count"] for r in feed.groupBy(day.alias("day")).count().collect()}
     merged = (store.last_commit() or {}).get("rows", {})
-    days = [date.fromisoformat(d) for d in sorted(rows) if merged.get(d) != rows[d]]
-    for i in range(0, len(days), days_per_commit):
-        group = days[i:i + days_per_commit]
-        start, end = _day_bounds(group[0], group[-1])
-        batch = feed.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end)))
-        merged = merged | {d.isoformat(): rows[d.isoformat()] for d in group}
-        store.merge(batch, group[-1].isoformat(), {"last_day": max(merged), "rows": merged})
+    infos = {}
+    for name in sorted(d for d in rows if merged.get(d) != rows[d]):
+        merged = merged | {name: rows[name]}
+        infos[name] = {"last_day": max(merged), "rows": merged}
+    batches = feed.withColumn("day", day)
+    store.merge_each(batches if len(infos) == len(rows) else batches.where(F.col("day").isin(list(infos))), "day", infos)
     return store.read_or_empty()
 
 
@@ -99,4 +88,4 @@ def upsert_application_book(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored book after merging every daily batch of the feed."""
     store = VersionedStore(spark, os.path.join(job_dir(spark, "upsert_book", tables_dir), "book"),
                            APPLICATION_SCHEMA)
-    return upsert_daily(spark, tables.read_applications(spark, tables_dir), store)
+    return upsert_daily(tables.read_applications(spark, tables_dir), store)

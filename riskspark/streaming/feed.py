@@ -78,7 +78,7 @@ def upsert_stream_to(spark: SparkSession, feed: DataFrame, store: VersionedStore
     adds to the book that is there."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch, f"batch-{batch_id}", {"batch_id": batch_id})
+        store.merge(batch, {"batch_id": batch_id})
 
     _run(feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
     return store.read_or_empty()

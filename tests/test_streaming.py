@@ -64,8 +64,8 @@ def test_stream_upsert_equals_batch_book(spark, small, scratch):
 def test_replayed_batch_changes_nothing(spark, small, scratch):
     apps = tables.read_applications(spark, small)
     store = VersionedStore(spark, os.path.join(scratch, "book"), APPLICATION_SCHEMA)
-    store.merge(apps, "a", {})
-    store.merge(apps, "b", {})
+    store.merge(apps, {})
+    store.merge(apps, {})
     assert store.read().count() == latest_versions(apps).count()
 
 
