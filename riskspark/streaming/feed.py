@@ -28,6 +28,9 @@ from riskspark.sources import tables
 from riskspark.sources.book_store import VersionedStore
 from riskspark.sources.storage import is_file, job_dir
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 SCORED_BOOK_SCHEMA = T.StructType([
     T.StructField("application_id", T.LongType()), T.StructField("version", T.IntegerType()),
     T.StructField("pd_default", T.DoubleType()), T.StructField("decision", T.StringType()),
@@ -53,8 +56,15 @@ def scored(stream: DataFrame, card: Scorecard, band=DEFAULT_BAND) -> DataFrame:
     return s.withColumn("decision", decision(F.col("pd_default"), *band))
 
 
-def _run(writer) -> None:
-    q = writer.trigger(availableNow=True).start()
+def _run(spark: SparkSession, writer) -> None:
+    """Consume what is there. Keys seen are kept on the executors' disks, so memory stays level
+    as they grow in number; an older checkpoint goes on with the store that it has."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, DISK_STORE)
+    try:
+        q = writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
@@ -65,7 +75,7 @@ def score_stream_to(spark: SparkSession, feed: DataFrame, card: Scorecard, out:
     Parquet sink whose commit log makes restarts exactly-once."""
     s = scored(feed.dropDuplicates(["application_id", "version"]), card).select(
         "application_id", "version", "received_at", "pd_default", "decision")
-    _run(s.writeStream.format("parquet").outputMode("append")
+    _run(spark, s.writeStream.format("parquet").outputMode("append")
           .option("path", os.path.join(out, "sink"))
           .option("checkpointLocation", os.path.join(out, "checkpoint")))
     return spark.read.schema(s.schema).parquet(os.path.join(out, "sink"))
@@ -73,14 +83,14 @@ def score_stream_to(spark: SparkSession, feed: DataFrame, card: Scorecard, out:
 
 def upsert_stream_to(spark: SparkSession, feed: DataFrame, store: VersionedStore,
                      checkpoint: str) -> DataFrame:
-    """Merge every micro-batch into a versioned store. A batch replayed after a
+    """Add every micro-batch to a versioned store. A batch replayed after a
     restart merges again to the same result, and one from a new checkpoint
     adds to the book that is there."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         store.merge(batch, {"batch_id": batch_id})
 
-    _run(feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
+    _run(spark, feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
     return store.read_or_empty()
 
 
@@ -95,7 +105,7 @@ def counts_stream_to(spark: SparkSession, feed: DataFrame, card: Scorecard, out:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(write)
+    _run(spark, counts.writeStream.outputMode("complete").foreachBatch(write)
                .option("checkpointLocation", os.path.join(out, "checkpoint")))
     return spark.read.parquet(path)
 

@@ -43,6 +43,9 @@ def test_stream_scoring_survives_restart(spark, small, scratch):
     want = distinct.select("application_id", "version", "received_at", pd_column(card).alias("pd_default"))
     want = want.withColumn("decision", decision(F.col("pd_default")))
     assert 0 < first < got.count()
+    with open(os.path.join(out, "checkpoint/offsets/0"), encoding="utf-8") as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
+    assert "RocksDB" not in spark.conf.get(S.STATE_STORE)
     assert got.count() == distinct.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
 
