@@ -38,15 +38,19 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def joined_facts(rows: DataFrame, facts: DataFrame, keys: str | list[str], dealt_by: str | list[str]) -> DataFrame:
     """Rows with the facts about their key, null where there are none. ``facts`` has each key
-    once, while most rows may share one. Few facts go to all executors; of more, every one
-    goes to ``SPREAD`` places, over which ``dealt_by`` deals the rows of a key."""
+    once, while most rows may share one. Few facts go to all executors. Of more, those about
+    hot keys go to ``SPREAD`` places each, over which ``dealt_by`` deals a hot key's rows."""
     keys, dealt_by = ([c] if isinstance(c, str) else c for c in (keys, dealt_by))
     facts = stored(facts, "facts")
     if facts.count() <= BROADCAST_ROWS:
         return rows.join(F.broadcast(facts), keys, "left")
-    places = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
-    place = F.pmod(F.xxhash64(*dealt_by), F.lit(SPREAD)).cast("int")
-    return (rows.withColumn("_place", place).join(facts.withColumn("_place", places), [*keys, "_place"], "left")
+    sizes = stored(rows.groupBy(*keys).agg(F.count("*").alias("_n")), "sizes")
+    share = (sizes.agg(F.sum("_n")).first()[0] or 0) / (4 * partitions(rows.sparkSession))
+    hot = F.broadcast(sizes.where(F.col("_n") > share).withColumn("_n", F.lit(SPREAD)))  # 4 a partition at most
+    place = F.pmod(F.xxhash64(*dealt_by), F.coalesce("_n", F.lit(1))).cast("int")
+    places = F.explode(F.sequence(F.lit(0), F.coalesce("_n", F.lit(1)) - 1))
+    return (rows.join(hot, keys, "left").withColumn("_place", place).drop("_n")
+            .join(facts.join(hot, keys, "left").withColumn("_place", places).drop("_n"), [*keys, "_place"], "left")
             .drop("_place"))
 
 

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from riskspark.llm import phrases
+from riskspark.llm import phrases, tables
 
 SCHEMA = "text string, lang string, score string"
 
@@ -57,6 +57,7 @@ def test_phrases_equal_plain_counts(spark, rows, settings):
 
 
 def test_long_texts_and_paths_may_be_cut_anywhere(spark, rows, monkeypatch):
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(phrases, "PATH_WORDS", 3)
     monkeypatch.setattr(phrases, "BLOCK_BYTES", 50)
     found = phrases.collocations(spark.createDataFrame(rows, SCHEMA), least=6, bits=1 << 10).collect()
