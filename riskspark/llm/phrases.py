@@ -190,10 +190,10 @@ def phrase_counts(paths: DataFrame) -> dict[int, DataFrame]:
 SCORE = "cast(2000000 as decimal(7,0)) * cast(a as decimal(20,0)) div cast(l + r as decimal(20,0))"
 
 
-def _scored(common: DataFrame) -> DataFrame:
+def _scored(phrases: DataFrame, common: DataFrame) -> DataFrame:
     """Phrases at their weakest cut: l and r are the counts of what stands before and after
     it; the first cut counts among equals."""
-    cut = common.where("size > 1").withColumn("cut", F.explode(F.sequence(F.lit(1), F.col("size") - 1)))
+    cut = phrases.withColumn("cut", F.explode(F.sequence(F.lit(1), F.col("size") - 1)))
     cut = cut.select("lang", "phrase", "size", "a", "cut",
                      F.concat_ws(" ", F.slice("words", 1, F.col("cut"))).alias("before"),
                      F.concat_ws(" ", F.slice("words", F.col("cut") + 1, F.col("size"))).alias("after"))
@@ -232,7 +232,8 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, most: int = KEPT, bi
     common = stored(reduce(DataFrame.union, common), "common")
     apart = (F.col("longer").isNull() | (100 * F.col("longer") < COVERED_PERCENT * F.col("a")))
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranks = (_scored(common).join(_inner(common), ["lang", "phrase"], "left").where(apart)
+    phrases = common.where("size > 1").join(_inner(common), ["lang", "phrase"], "left").where(apart).drop("longer")
+    ranks = (_scored(stored(phrases, "phrases"), common)
              .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most))
     words = counts[1].groupBy("lang").agg(F.sum("n").alias("n"))
     return ranks.join(words, "lang").select(
