@@ -1,10 +1,12 @@
 """Document fingerprints by consistent weighted sampling.
 
-A document's terms are its words, weighted by how often they occur. Each of 64 positions
-draws its own sample from all the weight: every copy of a word gets a number that depends
-on the word, the copy and the position alone, and the smallest number wins. Two documents
-therefore agree on a position as often as their generalised Jaccard similarity, the sum of
-the smaller weights over the sum of the larger ones. Built-in functions do all of it.
+A document's terms are its words, weighted by how often they occur. For each of 64 positions
+a word draws two gamma numbers and a uniform one, which depend on the word and the position
+alone. They turn its weight into a level, one of a grid of weights, and a rank; the word with the
+smallest rank is the position's sample, named by word and level. Two documents therefore agree
+on a position as often as their generalised Jaccard similarity, the sum of the smaller weights
+over the sum of the larger ones. Work follows distinct words, not their occurrences, and
+built-in functions do all of it.
 """
 
 from __future__ import annotations
@@ -15,20 +17,40 @@ from pyspark.sql import functions as F
 from riskspark.llm.tables import documents, id_range, partitions, stored
 
 POSITIONS = 64
+TOGETHER = 4  # positions a row; the code for many more is too long for Java to compile
+
+
+def _uniform(bits: Column, size: int) -> Column:
+    """Whole numbers of ``size`` bits as numbers between 0 and 1, both excluded."""
+    return (bits + 0.5) / float(1 << size)
+
+
+def _sample(position: Column) -> Column:
+    """A term's candidate for a position: its rank in the upper half, its name in the lower."""
+    one, two = F.xxhash64("term", 2 * position), F.xxhash64("term", 2 * position + 1)
+    third = (1 << 21) - 1
+    rate = -F.ln(_uniform(F.shiftrightunsigned(one, 43), 21)
+                 * _uniform(F.shiftrightunsigned(one, 22).bitwiseAND(F.lit(third)), 21))
+    shift = _uniform(one.bitwiseAND(F.lit(third)), 21)
+    other = -F.ln(_uniform(F.shiftrightunsigned(two, 32), 32)
+                  * _uniform(two.bitwiseAND(F.lit((1 << 32) - 1)), 32))
+    level = F.floor(F.col("log_weight") / rate + shift)
+    rank = F.ln(other) - rate * (level - shift + 1)  # between -120 and 8, the gamma draws' range
+    return F.shiftleft(F.floor((rank + 120) * (1 << 24)), 32) + F.shiftrightunsigned(F.xxhash64("term", level), 32)
 
 
 def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
     """The fingerprint of each ``text`` by its keys: per position, 32 bits that name the
-    winning copy of a word. Texts without words have no row. Where rows already lie
+    winning word and its level. Texts without words have no row. Where rows already lie
     together by a key, nothing is shuffled."""
     words = texts.select(*keys, F.explode(F.split("text", "[ \\t-\\r]+")).alias("word"))
     terms = (words.where("word != ''").groupBy(*keys, F.xxhash64("word").alias("term"))
-             .agg(F.count("*").alias("weight")))
-    copies = terms.select(*keys, "term", F.explode(F.sequence(F.lit(1), F.col("weight"))).alias("copy"))
-    copies = copies.select(*keys, F.xxhash64("term", "copy").alias("copy"))
-    least = [F.min(F.xxhash64("copy", F.lit(k))).alias(f"_{k}") for k in range(POSITIONS)]
-    names = [F.shiftright(F.shiftleft(f"_{k}", 32), 32).cast("int") for k in range(POSITIONS)]
-    return copies.groupBy(*keys).agg(*least).select(*keys, F.array(*names).alias("winners"))
+             .agg(F.ln(F.count("*")).alias("log_weight")))
+    terms = terms.select("*", F.explode(F.sequence(F.lit(0), F.lit(POSITIONS - 1), F.lit(TOGETHER))).alias("first"))
+    least = terms.groupBy(*keys, "first").agg(*(F.min(_sample(F.col("first") + k)).alias(f"_{k}") for k in range(TOGETHER)))
+    names = F.array(*(F.shiftright(F.shiftleft(f"_{k}", 32), 32).cast("int") for k in range(TOGETHER)))
+    parts = F.array_sort(F.collect_list(F.struct("first", names.alias("names"))))
+    return least.groupBy(*keys).agg(F.flatten(parts["names"]).alias("winners"))
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -43,48 +65,54 @@ def as_text(winners: Column) -> Column:
     return F.array_join(F.transform(winners, lambda w: F.right(F.lpad(F.hex(w), 16, "0"), F.lit(8))), "")
 
 
-def with_next(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Add ``next_`` columns from the row with the next larger key; after the last row comes
-    the first. Rows are sorted in ranges of keys (``range``), which stay together; each
-    range's last row gets its next row from a small table with every range's first."""
-    parts = 4 * partitions(rows.sparkSession)
-    ranges = id_range(rows, key, parts)
-    ranged = rows.withColumn("range", ranges)
-    after = F.struct(*columns)
-    ranged = ranged.repartition(parts, "range").withColumn(
-        "_next", F.lead(after).over(Window.partitionBy("range").orderBy(key)))
-    starts = rows.select(ranges.alias("range"), key).groupBy("range").agg(
-        F.min(key).alias("_first"))
+def in_order(texts: DataFrame) -> DataFrame:
+    """Number the rows in the order of ``doc_id``, rows without one first, and add ``next_text``;
+    after the last row comes the first. A row's number is its ``range`` of ids, whose rows
+    stay together, and its ``row`` in it, from 1; ``next_range`` and ``next_row`` name the row
+    after it. Rows of one id are ordered by their text."""
+    parts = 4 * partitions(texts.sparkSession)
+    order = ["doc_id", "tie"]
+    keyed = texts.withColumns({"range": id_range(texts, "doc_id", parts), "tie": F.xxhash64("text")})
+    within = Window.partitionBy("range").orderBy(*order)
+    ranged = keyed.repartition(parts, "range").select(
+        "*", F.row_number().over(within).alias("row"), F.lead("text").over(within).alias("_next"))
     everything = Window.partitionBy(F.lit(0))  # a row per range
+    starts = keyed.groupBy("range").agg(F.min(F.struct(*order)).alias("_first"))
+    following = F.struct(F.col("range").alias("next_range"), "_first")
     starts = starts.select("range", F.coalesce(
-        F.lead("_first").over(everything.orderBy("range")), F.min("_first").over(everything)).alias("_first"))
-    firsts = rows.select(F.col(key).alias("_first"), after.alias("_after"))
-    firsts = firsts.join(F.broadcast(starts), "_first").select("range", "_after")
-    following = F.coalesce("_next", "_after")
-    return (ranged.join(F.broadcast(firsts), "range", "left")
-            .withColumns({f"next_{c}": following[c] for c in columns}).drop("_next", "_after"))
+        F.lead(following).over(everything.orderBy("range")), F.min(following).over(everything)).alias("_to"))
+    starts = starts.select("range", "_to.next_range", "_to._first.*")
+    same = [F.col(f"s.{c}").eqNullSafe(F.col(f"k.{c}")) for c in order]
+    firsts = keyed.alias("k").join(F.broadcast(starts.alias("s")), same).select(
+        "s.range", "next_range", F.col("k.text").alias("_after")).dropDuplicates(["range"])
+    last = F.col("_next").isNull()
+    return ranged.join(firsts, "range", "left").select(
+        "range", "row", "doc_id", "text", F.when(last, F.col("next_range")).otherwise(F.col("range")).alias("next_range"),
+        F.when(last, 1).otherwise(F.col("row") + 1).alias("next_row"), F.coalesce("_next", "_after").alias("next_text"))
 
 
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
     """Fingerprint every whole text (null: empty), and test the fingerprints: the same text
     with its last quarter replaced by the start of the next document should stay alike,
-    the next document should not. Ids are unique; rows without one are left out."""
-    texts = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    the next document should not. Every row gives one, rows with equal or no ids too; they
+    follow each other like others."""
+    texts = in_order(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     length = F.char_length("text")
     changed = F.floor(length / 4).cast("int")
-    texts = with_next(texts, "doc_id", ["doc_id", "text"]).withColumn(
-        "edited", F.concat(F.left("text", length - changed), F.left("next_text", changed)))
-    both = texts.select("range", "doc_id", F.posexplode(F.array("text", "edited")).alias("version", "text"))
-    prints = fingerprints(both, ["range", "doc_id", "version"])
+    texts = texts.withColumn("edited", F.concat(F.left("text", length - changed), F.left("next_text", changed)))
+    keys = ["range", "row"]
+    both = texts.select(*keys, F.posexplode(F.array("text", "edited")).alias("version", "text"))
+    prints = fingerprints(both, [*keys, "version"])
     own, edited = (F.max(F.when(F.col("version") == v, F.col("winners"))) for v in (0, 1))
-    prints = prints.groupBy("range", "doc_id").agg(own.alias("own"), edited.alias("edited"))
-    facts = texts.select("range", "doc_id", "next_doc_id", length.cast("long").alias("n_chars"),
+    prints = prints.groupBy(*keys).agg(own.alias("own"), edited.alias("edited"))
+    facts = texts.select(*keys, "next_range", "next_row", "doc_id", length.cast("long").alias("n_chars"),
                          F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"))
     none = F.array().cast("array<int>")
-    found = stored(facts.join(prints, ["range", "doc_id"], "left").drop("range").withColumns(
+    found = stored(facts.join(prints, keys, "left").withColumns(
         {c: F.coalesce(c, none) for c in ("own", "edited")}), "fingerprints")
-    following = found.select(F.col("doc_id").alias("next_doc_id"), F.col("own").alias("next_own"))
-    return found.join(following, "next_doc_id").select(
+    following = found.select(F.col("range").alias("next_range"), F.col("row").alias("next_row"),
+                             F.col("own").alias("next_own"))
+    return found.join(following, ["next_range", "next_row"]).select(
         "doc_id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"),
         as_text(F.col("edited")).alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("edited")).alias("near_edited"),
