@@ -25,8 +25,9 @@ def _uniform(bits: Column, size: int) -> Column:
     return (bits + 0.5) / float(1 << size)
 
 
-def _sample(position: Column) -> Column:
-    """A term's candidate for a position: its rank in the upper half, its name in the lower."""
+def _sample(position: Column, log_weight: str) -> Column:
+    """A term's candidate for a position: its rank in the upper half, its name in the lower.
+    Null for a term without weight."""
     one, two = F.xxhash64("term", 2 * position), F.xxhash64("term", 2 * position + 1)
     third = (1 << 21) - 1
     rate = -F.ln(_uniform(F.shiftrightunsigned(one, 43), 21)
@@ -34,23 +35,30 @@ def _sample(position: Column) -> Column:
     shift = _uniform(one.bitwiseAND(F.lit(third)), 21)
     other = -F.ln(_uniform(F.shiftrightunsigned(two, 32), 32)
                   * _uniform(two.bitwiseAND(F.lit((1 << 32) - 1)), 32))
-    level = F.floor(F.col("log_weight") / rate + shift)
+    level = F.floor(F.col(log_weight) / rate + shift)
     rank = F.ln(other) - rate * (level - shift + 1)  # between -120 and 8, the gamma draws' range
     return F.shiftleft(F.floor((rank + 120) * (1 << 24)), 32) + F.shiftrightunsigned(F.xxhash64("term", level), 32)
 
 
-def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
-    """The fingerprint of each ``text`` by its keys: per position, 32 bits that name the
-    winning word and its level. Texts without words have no row. Where rows already lie
-    together by a key, nothing is shuffled."""
-    words = texts.select(*keys, F.explode(F.split("text", "[ \\t-\\r]+")).alias("word"))
-    terms = (words.where("word != ''").groupBy(*keys, F.xxhash64("word").alias("term"))
-             .agg(F.ln(F.count("*")).alias("log_weight")))
+def fingerprints(texts: DataFrame, keys: list[str], columns: tuple[str, ...] = ("text",)) -> DataFrame:
+    """The fingerprint of each text column by the rows' keys, under the column's name: per
+    position, 32 bits that name the winning word and its level. A text without words has none,
+    null or no row at all. Texts of one row share their words' draws. Where rows already
+    lie together by a key, nothing is shuffled."""
+    words = texts.select(*keys, F.posexplode(F.array(*columns)).alias("version", "text")).select(
+        *keys, "version", F.explode(F.split("text", "[ \\t-\\r]+")).alias("word"))
+    terms = words.where("word != ''").groupBy(*keys, F.xxhash64("word").alias("term")).agg(
+        *(F.ln(F.count_if(F.col("version") == v)).alias(f"_w{v}") for v in range(len(columns))))
     terms = terms.select("*", F.explode(F.sequence(F.lit(0), F.lit(POSITIONS - 1), F.lit(TOGETHER))).alias("first"))
-    least = terms.groupBy(*keys, "first").agg(*(F.min(_sample(F.col("first") + k)).alias(f"_{k}") for k in range(TOGETHER)))
-    names = F.array(*(F.shiftright(F.shiftleft(f"_{k}", 32), 32).cast("int") for k in range(TOGETHER)))
-    parts = F.array_sort(F.collect_list(F.struct("first", names.alias("names"))))
-    return least.groupBy(*keys).agg(F.flatten(parts["names"]).alias("winners"))
+    least = terms.groupBy(*keys, "first").agg(*(
+        F.min(_sample(F.col("first") + k, f"_w{v}")).alias(f"_{v}_{k}")
+        for k in range(TOGETHER) for v in range(len(columns))))
+    found = []
+    for v, column in enumerate(columns):
+        names = F.array(*(F.shiftright(F.shiftleft(f"_{v}_{k}", 32), 32).cast("int") for k in range(TOGETHER)))
+        parts = F.array_sort(F.collect_list(F.when(F.col(f"_{v}_0").isNotNull(), F.struct("first", names.alias("names")))))
+        found.append(F.when(F.size(parts) > 0, F.flatten(parts["names"])).alias(column))
+    return least.groupBy(*keys).agg(*found)
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -101,10 +109,7 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     changed = F.floor(length / 4).cast("int")
     texts = texts.withColumn("edited", F.concat(F.left("text", length - changed), F.left("next_text", changed)))
     keys = ["range", "row"]
-    both = texts.select(*keys, F.posexplode(F.array("text", "edited")).alias("version", "text"))
-    prints = fingerprints(both, [*keys, "version"])
-    own, edited = (F.max(F.when(F.col("version") == v, F.col("winners"))) for v in (0, 1))
-    prints = prints.groupBy(*keys).agg(own.alias("own"), edited.alias("edited"))
+    prints = fingerprints(texts, keys, ("text", "edited")).withColumnsRenamed({"text": "own"})
     facts = texts.select(*keys, "next_range", "next_row", "doc_id", length.cast("long").alias("n_chars"),
                          F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"))
     none = F.array().cast("array<int>")
