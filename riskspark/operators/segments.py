@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskspark.operators.profile import code_counts
 from riskspark.schema import CATEGORICAL_FEATURES
+from riskspark.sources.storage import ensure_shared_dir
 
 
 def misjudged_segments(scored: DataFrame, features: Sequence[str] = CATEGORICAL_FEATURES,
@@ -20,6 +21,7 @@ def misjudged_segments(scored: DataFrame, features: Sequence[str] = CATEGORICAL_
     A segment can't be larger than any of its codes, so rarer codes are left out first. That
     leaves at most 100 / ``percent`` codes a feature, and counts that are summed up within each
     task before they are shuffled."""
+    ensure_shared_dir(scored.sparkSession)
     features = sorted(features)
     rows = scored.select("default", "pd_default", *features).checkpoint()
     n, defaults, expected = rows.agg(F.count("*"), F.sum("default"), F.sum("pd_default")).first()
