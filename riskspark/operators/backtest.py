@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from riskspark.operators.cumulative import exact_quantiles
 from riskspark.operators.features import MAX_LEVELS, Preprocessing
 from riskspark.operators.profile import melt
-from riskspark.operators.training import LogisticModel, minimise, weighted_sums
+from riskspark.operators.training import LogisticModel, minimise, packed, weighted_sums
 from riskspark.schema import DEFAULT_SPEC, FeatureSpec
 
 
@@ -134,16 +134,16 @@ def fit_windows(rows: DataFrame, period: str, windows: Sequence[Window], c: floa
     design = SharedDesign(windows)
     maps = [design.to_window(w.prep) for w in windows]
     weights = [(w.period, w.n / (2 * w.sizes[0]), w.n / (2 * w.sizes[1])) for w in windows]
-    data = design.rows(rows, period, label).persist(StorageLevel.MEMORY_AND_DISK)
+    data = packed(design.rows(rows, period, label)).persist(StorageLevel.MEMORY_AND_DISK)
 
-    def evaluate(betas: list[np.ndarray], live: list[int]):
-        def weigh(pdf, candidate):
+    def evaluate(betas: list[np.ndarray], live: list[int], curved: list[int]):
+        def weigh(columns, candidate):
             end, good, bad = weights[live[candidate]]
-            return np.where(pdf["y"] == 1, bad, good) * (pdf["period"].to_numpy() < end)
+            return np.where(columns["y"] == 1, bad, good) * (columns["period"] < end)
 
-        loss, slopes, curves = weighted_sums(data, np.stack([b @ maps[j] for b, j in zip(betas, live)]), weigh)
+        loss, slopes, curves = weighted_sums(data, np.stack([b @ maps[j] for b, j in zip(betas, live)]), weigh, curved)
         return (loss, [maps[j] @ g for g, j in zip(slopes, live)],
-                [maps[j] @ h @ maps[j].T for h, j in zip(curves, live)])
+                {k: maps[live[k]] @ h @ maps[live[k]].T for k, h in curves.items()})
 
     try:
         fitted = minimise(evaluate, [(c, penalty, len(m)) for m in maps])

@@ -67,3 +67,26 @@ def test_grid_search_ranks_candidates(rows):
     assert all(0.0 <= r["mean_auc"] <= 1.0 for r in table)
     best = min(table, key=lambda r: r["rank"])
     assert (best["c"], best["penalty"]) == (res.best_c, res.best_penalty)
+
+
+def test_candidates_share_hessians():
+    rng = np.random.default_rng(5)
+    x = np.column_stack([np.ones(600), rng.normal(size=(600, 2)), np.eye(4)[rng.choice(4, 600, p=[0.5, 0.3, 0.19, 0.01])]])
+    y = rng.random(600) < 1 / (1 + np.exp(-x @ [0, 0.8, -0.3, 0, 0.7, 0, 0]))
+    made = []
+
+    def evaluate(betas, live, curved):
+        made.extend(curved)
+        p = [1 / (1 + np.exp(-x @ b)) for b in betas]
+        return ([-np.log(np.where(y, q, 1 - q)).sum() for q in p], [x.T @ (q - y) for q in p],
+                {k: (x.T * (p[k] * (1 - p[k]))) @ x for k in curved})
+
+    specs = [(c, p, 7) for c in (0.05, 0.5, 5.0) for p in ("l2", "l1")]
+    together = TR.minimise(evaluate, specs, alike=True)
+    assert len(made) <= 3 * len(specs)
+    for spec, beta in zip(specs, together):
+        slope = spec[0] * evaluate([beta], [0], [])[1][0]
+        if spec[1] == "l2":
+            assert np.abs(slope + beta).max() < 1e-6
+        else:
+            assert np.abs(slope + np.sign(beta))[beta != 0].max() < 1e-4 and np.abs(slope).max() < 1 + 1e-4
