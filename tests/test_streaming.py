@@ -79,3 +79,13 @@ def test_new_checkpoint_adds_to_the_stored_book(spark, small, scratch):
         stream = S.read_feed(spark, os.path.join(scratch, f"in/part{part}"))
         book = S.upsert_stream_to(spark, stream, store, os.path.join(scratch, f"checkpoint{part}"))
     assert book.count() == latest_versions(apps).count()
+
+
+def test_small_files_share_a_batch(spark, small, scratch):
+    apps = split_feed(spark, small, scratch)
+    card = load_scorecard(tables.read_scorecards(spark, small), "sc_base_l2")
+    out = os.path.join(scratch, "out")
+    counts = S.counts_stream_to(spark, S.read_feed(spark, os.path.join(scratch, "in/*")), card, out)
+    assert counts.agg(F.sum("n")).first()[0] == apps.select("application_id", "version").distinct().count()
+    batches = [n for n in os.listdir(os.path.join(out, "checkpoint/commits")) if n.isdigit()]
+    assert len(batches) < 3
