@@ -1,29 +1,32 @@
 """Quality classifier by Bradley-Terry ranking.
 
-From labelled documents, pairs of a good and a bad one are drawn; logistic loss on the
-differences of their features gives a score that ranks documents. The score quantile at
-the share of bad documents is the threshold, and scores are moved so that it lies at
+Every labelled good document is paired with every bad one; logistic loss on the
+differences of their features gives a score that ranks documents. The pairs are never made:
+their sums follow from the sums of each class in narrow ranges of scores. The score quantile
+at the share of bad documents is the threshold, and scores are moved so that it lies at
 ``THRESHOLD``.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskspark.llm.tables import documents
 from riskspark.llm.words import WHITE, mix, span_hashes, text_blocks, word_bounds
+from riskspark.operators.cumulative import order_statistics
 
 THRESHOLD = 0.3
-TRAINING_DOCUMENTS = 10_000  # the most labelled documents to learn from, drawn by hash
-TRAINING_PAIRS = 100_000
 PENALTY = 1e-3
+WIDTH = 0.25  # of a range of scores, whose documents count with their mean score
+RANGES = 81  # around the mean score; the outermost are open
 
 _CLASSES = [np.isin(np.arange(256), list(members)) for members in (
     range(65, 91), range(97, 123), range(48, 58), b"#*$%&|<>", b"!?", b".,;:", b"\n", range(128, 256))]
@@ -70,31 +73,61 @@ class Ranking:
         return 1 / (1 + np.exp(-np.clip(moved, -500, 500)))
 
 
-def fit_ranking(rows: np.ndarray, good: np.ndarray, seed: int = 0) -> Ranking:
-    """Learn from feature rows and their labels. Without both labels nothing can be
-    ranked: every text then scores the threshold."""
-    if good.all() or not good.any():
-        return Ranking(np.zeros(rows.shape[1]), 0.0)
-    spread = rows.std(0)
-    spread[spread == 0] = 1
-    scaled = rows / spread
-    draw = np.random.default_rng(seed)
-    better = draw.choice(np.flatnonzero(good), TRAINING_PAIRS)
-    worse = draw.choice(np.flatnonzero(~good), TRAINING_PAIRS)
-    differences = scaled[better] - scaled[worse]
-    weights = np.zeros(rows.shape[1])
+def _total(rows: DataFrame, measure: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    """The sum of what ``measure`` makes of each batch of labels and features, added up in the executors."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for batch in batches:
+            if batch.num_rows:
+                total += measure(batch.column("quality").to_numpy() == 1,
+                                 batch.column("row").flatten().to_numpy().reshape(batch.num_rows, -1))
+        yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], ["part"])
+
+    return rows.mapInArrow(run, "part binary").rdd.map(lambda r: np.frombuffer(bytes(r["part"]))).treeAggregate(
+        np.zeros(size), lambda a, b: a + b, lambda a, b: a + b)
+
+
+def fit_ranking(rows: DataFrame) -> Ranking:
+    """Learn from all rows of ``quality`` (1 or 0) and features (``row``). Without both labels
+    nothing can be ranked: every text then scores the threshold."""
+    width = len(_CLASSES) + 5
+    sums = _total(rows, lambda good, x: np.concatenate([[good.sum(), (~good).sum()], x.sum(0), (x * x).sum(0)]), 2 + 2 * width)
+    n_good, n_bad = int(sums[0]), int(sums[1])
+    if not n_good or not n_bad:
+        return Ranking(np.zeros(width), 0.0)
+    mean, square = sums[2:].reshape(2, width) / (n_good + n_bad)
+    spread = np.sqrt(np.where(square - mean * mean > 1e-12 * square, square - mean * mean, 1.0))
+    weights = np.zeros(width)
     for _ in range(30):  # Newton steps
-        lost = 1 / (1 + np.exp(np.clip(differences @ weights, -500, 500)))
-        slope = differences.T @ lost / len(differences) - PENALTY * weights
-        bend = (differences * (lost * (1 - lost))[:, None]).T @ differences / len(differences)
-        step = np.linalg.solve(bend + PENALTY * np.eye(len(weights)), slope)
-        weights += step
-        if np.abs(step).max() < 1e-8:
+        def by_score(good: np.ndarray, x: np.ndarray, weights: np.ndarray = weights) -> np.ndarray:
+            x = (x - mean) / spread
+            place = np.clip(np.rint(x @ weights / WIDTH), -(RANGES // 2), RANGES // 2).astype(int) + RANGES // 2 + RANGES * good
+            columns = np.column_stack([np.ones(len(x)), x, (x[:, :, None] * x[:, None, :]).reshape(len(x), -1)])
+            return np.concatenate([np.bincount(place, column, 2 * RANGES) for column in columns.T])
+
+        found = _total(rows, by_score, 2 * RANGES * (1 + width + width * width)).reshape(-1, 2, RANGES)
+        (n_b, n_g), (x_b, x_g) = found[0], found[1:1 + width].transpose(1, 2, 0)
+        squares_b, squares_g = found[1 + width:].transpose(1, 2, 0)
+        score_b, score_g = (x @ weights / np.maximum(n, 1) for x, n in ((x_b, n_b), (x_g, n_g)))
+        lost = 1 / (1 + np.exp(np.clip(score_g[:, None] - score_b, -500, 500)))
+        bent, pairs = lost * (1 - lost), n_good * n_bad
+        slope = (x_g.T @ (lost @ n_b) - x_b.T @ (n_g @ lost)) / pairs - PENALTY * weights
+        across = x_g.T @ bent @ x_b
+        bend = (((bent @ n_b) @ squares_g + (n_g @ bent) @ squares_b).reshape(width, width) - across - across.T) / pairs
+        step = np.linalg.solve(bend + PENALTY * np.eye(width), slope)
+        weights = weights + step
+        if np.abs(step).max() < 1e-3:
             break
-    weights /= spread
-    ranked = np.sort(rows @ weights)
-    cut = int((~good).sum())
-    return Ranking(weights, float((ranked[cut - 1] + ranked[cut]) / 2))
+    weights = weights / spread
+
+    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = batch.column("row").flatten().to_numpy().reshape(batch.num_rows, len(weights))
+            yield pa.record_batch([pa.array(x @ weights)], ["score"])
+
+    counts = rows.mapInArrow(scores, "score double").groupBy("score").agg(F.count("*").alias("n"))
+    middle = rows.sparkSession.createDataFrame([(n_bad - 1,), (n_bad,)], "pos long")
+    return Ranking(weights, sum(r["value"] for r in order_statistics(counts, [], "score", middle).collect()) / 2)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -103,25 +136,25 @@ def held_out(doc_id: Column) -> Column:
 
 
 def train(docs: DataFrame, labels: DataFrame) -> Ranking:
-    """Fit on labelled documents (``quality`` 1 or 0) that aren't held out. Only their
-    features reach the driver, of TRAINING_DOCUMENTS at most."""
-    chosen = (labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id")))
-              .select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id")
-              .limit(TRAINING_DOCUMENTS))
+    """Fit on all labelled documents (``quality`` 1 or 0) that aren't held out. Their features
+    stay in the executors; only sums reach the driver."""
+    known = labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))).select(
+        "doc_id", F.col("quality").cast("int"))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, bounds in text_blocks(batch.column("text")):
-                yield pa.record_batch([batch.column("quality")[first:last],
-                                       pa.array(list(features(data, bounds)))], ["quality", "row"])
-
-    found = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-             .select(F.col("quality").cast("int"), "text")
-             .mapInArrow(rows, "quality int, row array<double>").toArrow())
-    if not len(found):
-        return Ranking(np.zeros(len(_CLASSES) + 5), 0.0)
-    table = np.array(found["row"].combine_chunks().flatten()).reshape(len(found), -1)
-    return fit_ranking(table, found["quality"].to_numpy() == 1)
+                yield pa.record_batch([batch.column("doc_id")[first:last],
+                                       pa.array(list(features(data, bounds)))], ["doc_id", "row"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    found = (docs.select("doc_id", "text").where(~held_out(F.col("doc_id")))
+             .mapInArrow(rows, f"doc_id {kind}, row array<double>")
+             .join(known, "doc_id").select("quality", "row").persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        return fit_ranking(found)
+    finally:
+        found.unpersist()
 
 
 def scored(docs: DataFrame, ranking: Ranking, with_text: bool = False) -> DataFrame:
