@@ -17,9 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskspark.operators.cumulative import exact_quantiles
-from riskspark.operators.features import MAX_LEVELS, Preprocessing
-from riskspark.operators.profile import melt
+from riskspark.operators.features import Preprocessing, fit_preprocessings, part_sizes
 from riskspark.operators.training import LogisticModel, minimise, packed, weighted_sums
 from riskspark.schema import DEFAULT_SPEC, FeatureSpec
 
@@ -41,47 +39,10 @@ def expanding_windows(rows: DataFrame, period: str, spec: FeatureSpec = DEFAULT_
                       order: Sequence[str] | None = None) -> list[Window]:
     """A window for every period but the first, from rows that are read three times however
     many periods there are. ``period`` holds whole numbers."""
-    sizes = {(r[0], r[1]): r[2] for r in rows.groupBy(period, spec.label).count().collect()}
-    periods = sorted({p for p, _ in sizes})[1:]
-    if not periods:
-        return []
-    later = F.explode(F.filter(F.array(*map(F.lit, periods)), lambda p: p > F.col(period))).alias("window")
-
-    codes = (melt(rows, [period], spec.categorical, "code").where("code is not null")
-             .groupBy(period, "feature", "code").count().limit(MAX_LEVELS + 1).collect())
-    if len(codes) > MAX_LEVELS:
-        raise ValueError(f"more than {MAX_LEVELS} codes; not a categorical feature set")
-
-    values = (melt(rows, [period], spec.numeric, "value", "double").where("value is not null")
-              .groupBy(period, "feature", "value").agg(F.count("*").alias("n")).persist(StorageLevel.MEMORY_AND_DISK))
-    known = values.select(later, "feature", "value", "n")
-    medians = exact_quantiles(known, ["window", "feature"], "value", [0.5], count_col="n").select(
-        "window", "feature", F.col("value").alias("fill"))
-    away = F.col("value") - F.col("fill")
-    moments = {(r.window, r.feature): r for r in
-               known.join(F.broadcast(medians), ["window", "feature"])  # a row per window and feature
-               .groupBy("window", "feature", "fill").agg(
-                   F.sum(F.col("n") * away).alias("first"), F.sum(F.col("n") * away * away).alias("second")).collect()}
-    values.unpersist()
-
-    windows, order = [], list(order or spec.features)
-    for window in periods:
-        by_class: Counter = Counter()
-        for (p, label), n in sizes.items():
-            by_class[label] += n * (p < window)
-        n, numeric, levels = sum(by_class.values()), [], {f: Counter() for f in order if f in spec.categorical}
-        for f in (f for f in order if f in spec.numeric):
-            found = moments.get((window, f))
-            shift = found.first / n if found else 0.0  # missing values lie at the fill
-            sd = max(found.second / n - shift * shift, 0.0) ** 0.5 if found else 0.0
-            numeric.append((f, found and found.fill, (found.fill if found else 0.0) + shift, sd, sd or 1.0))
-        for r in codes:
-            if r[period] < window:
-                levels[r.feature][r.code] += r["count"]
-        fills = {f: min(c, key=lambda code: (-c[code], code.encode()), default=None) for f, c in levels.items()}
-        windows.append(Window(window, {label: n for label, n in by_class.items() if n}, Preprocessing(
-            tuple(numeric), fills, {f: tuple(sorted(c, key=str.encode)) for f, c in levels.items()})))
-    return windows
+    sizes = part_sizes(rows, period, spec.label)
+    before = {p: [earlier for earlier in sizes if earlier < p] for p in sorted(sizes)[1:]}
+    preps = fit_preprocessings(rows, period, {p: sum(n.values()) for p, n in sizes.items()}, before, spec, order)
+    return [Window(p, dict(sum((sizes[earlier] for earlier in before[p]), Counter())), prep) for p, prep in preps.items()]
 
 
 class SharedDesign:

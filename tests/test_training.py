@@ -90,3 +90,30 @@ def test_candidates_share_hessians():
             assert np.abs(slope + beta).max() < 1e-6
         else:
             assert np.abs(slope + np.sign(beta))[beta != 0].max() < 1e-4 and np.abs(slope).max() < 1 + 1e-4
+
+
+def test_l1_direction_is_exact_after_few_steps():
+    rng = np.random.default_rng(3)
+    codes = (np.eye(12)[np.minimum(rng.geometric(0.4, 2000), 12) - 1] for _ in range(4))
+    x = np.column_stack([np.ones(2000), rng.normal(size=(2000, 4)), *codes])
+    h, g = x.T @ x / 20, x.T @ rng.normal(size=2000) / 4
+    u = TR._l1_direction(np.zeros(x.shape[1]), g, h, max_iter=100)
+    slope = g + h @ u
+    assert 0 < (u != 0).sum() < len(u)
+    assert np.abs(slope + np.sign(u))[u != 0].max() < 1e-9 and np.abs(slope[u == 0]).max() < 1
+
+
+def test_sets_of_parts_learn_what_their_rows_alone_give(rows):
+    parts = rows.selectExpr("*", "cast(id % 3 as int) part").toPandas()
+    parts.loc[parts.id % 7 == 0, ["x1", "c"]] = None
+    known = {0: [1, 2], 1: [0, 2], 5: [0]}
+    table = rows.sparkSession.createDataFrame(parts.astype(object).where(parts.notna(), None).values.tolist(),
+                                              "id bigint, x1 double, x2 double, c string, default int, part int")
+    learned = FT.fit_preprocessings(table, "part", parts.groupby("part").size().to_dict(), known, SPEC)
+    assert learned.keys() == known.keys()
+    for number, prep in learned.items():
+        own = parts[parts.part.isin(known[number])]
+        for f, fill, mean, sd, scale in prep.numeric:
+            filled = own[f].fillna(own[f].median())
+            assert (fill, mean, sd) == pytest.approx((own[f].median(), filled.mean(), filled.std(ddof=0))) and scale == sd
+        assert prep.fills == {"c": own.c.mode()[0]} and prep.levels == {"c": tuple(sorted(own.c.dropna().unique()))}
