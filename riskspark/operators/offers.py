@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from math import log
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskspark.functions.scoring import APPROVE, DEFAULT_BAND, Scorecard, decision, linear_score
@@ -36,14 +36,14 @@ def counter_offers(applications: DataFrame, card: Scorecard, terms: list[int], s
         nearest = F.floor(F.greatest(limit, F.lit(0.0)) / step) * step
         amounts = [F.least("_most", nearest + k * step) for k in (1, 0, -1)]
 
-    def offer(amount):
-        z = F.col("_fixed") + linear_score(moved[AMOUNT], {AMOUNT: amount})
-        return F.struct(amount.cast("double").alias(AMOUNT), (1 / (1 + F.exp(-z))).alias("pd_default"))
+    def pd_at(amount: Column) -> Column:
+        return 1 / (1 + F.exp(-(F.col("_fixed") + linear_score(moved[AMOUNT], {AMOUNT: amount}))))
 
-    good = F.filter(F.array(*map(offer, amounts)), lambda o: (o[AMOUNT] >= max(smallest, step)) & (
-        decision(o["pd_default"], *band) == APPROVE))
+    # the first approved one is the largest; lambdas over arrays would not be compiled
+    approved = [F.when((amount >= max(smallest, step)) & (decision(pd_at(amount), *band) == APPROVE), amount.cast("double"))
+                for amount in amounts]
     longer = Window.partitionBy("application_id").orderBy(F.desc(TERM)).rowsBetween(Window.unboundedPreceding, -1)
-    return (offers.select("application_id", TERM, F.array_max(good).alias("_offer"))
-            .where("_offer is not null").select("application_id", TERM, "_offer.*")
+    return (offers.withColumn(AMOUNT, F.coalesce(*approved)).where(f"{AMOUNT} is not null")
+            .select("application_id", TERM, AMOUNT, pd_at(F.col(AMOUNT)).alias("pd_default"))
             .withColumn("_longer", F.max(AMOUNT).over(longer))
             .where(f"_longer is null or {AMOUNT} > _longer").drop("_longer"))

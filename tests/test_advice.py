@@ -75,3 +75,8 @@ def test_repaired_book_needs_no_more_repairs(spark, data_dir):
     assert again.where("exists(left, m -> m.repaired is not null)").count() == 0
     repairs = spark.read.parquet(os.path.join(os.path.dirname(path), "repairs"))
     assert repairs.count() == rows.agg(F.sum("n_repaired")).first()[0]
+
+
+def test_offers_of_a_term_are_compared_without_lists(spark, small):
+    plan = advice.counter_offers(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("lambdafunction(") == 1  # the terms of an application, not the amounts of each term
