@@ -74,3 +74,8 @@ def test_stream_results_equal_batch(spark, small):
     assert stream.count() == batch.count()
     joined = stream.join(batch, "application_id")
     assert joined.where((stream["pd_default"] != batch["pd_default"]) | (stream["decision"] != batch["decision"])).count() == 0
+
+
+def test_scorecards_are_compared_on_scores_made_once(spark, small):
+    read = reports.compare_scorecards(spark, small).inputFiles()
+    assert read and not any("credit_applications" in path for path in read)
