@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskspark.operators import features as FT
 from riskspark.operators import training as TR
-from riskspark.operators.profile import broadcast_if_small, melt
+from riskspark.operators.profile import broadcast_if_small, code_counts, melt
 from riskspark.plans.common import book, training
 from riskspark.schema import CATEGORICAL_FEATURES, FEATURE_ORDER, NUMERIC_FEATURES
 from riskspark.sources import tables
@@ -71,7 +71,7 @@ def one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
     levels; a null code takes the training mode, unseen codes give none."""
     rows = training(spark, tables_dir)
     fills = FT.mode_fills(rows)
-    levels = FT.code_counts(rows).select("feature", "level")
+    levels = code_counts(rows).select("feature", "level")
     b = book(spark, tables_dir, ["application_id", *CATEGORICAL_FEATURES])
     long = melt(b, ["application_id"], CATEGORICAL_FEATURES, "code").join(F.broadcast(fills), "feature", "left")
     long = long.withColumn("level", F.coalesce("code", "fill"))
