@@ -8,11 +8,15 @@ The lists are keyed by three retained values in a row: two sets with a Jaccard
 similarity of 0.75 share such a run among their 48 smallest values except in about one
 case in a million, while unrelated documents with a passage in common rarely do. Small
 sets use single values from a prefix that is long enough to miss nothing.
+
+Lists chain unrelated documents together, and the more documents there are, the longer the
+chains. So in a large cluster of candidates, documents of the same list are joined only if
+their sketches say that they may be alike.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +31,8 @@ PERCENT = 75
 RETAINED = 48
 SKETCH = 64
 BLOCK_SHINGLES = 1_000_000  # of one comparing task
+BLOCK_SKETCHES = 20_000  # of one task that compares the documents of a list
+CHAINED = 1000  # documents of a cluster that is taken apart by sketches first
 BROADCAST_ROWS = 1_000_000  # of (id, cluster, blocks), about 40 bytes each
 
 
@@ -69,28 +75,21 @@ def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [*batch.schema.names[:-1], "shingles"])
 
 
-def link_sets(sets: list[np.ndarray]) -> np.ndarray:
-    """For sorted shingle sets: the first set of each one's component, where two sets
-    are linked if their Jaccard similarity is 0.75 or more. Each component is searched
-    from set to set; only sets not reached yet are compared."""
-    order = np.argsort([len(s) for s in sets], kind="stable")
-    sizes = np.array([len(sets[i]) for i in order])
-    ends = np.cumsum(sizes)
-    values, ids = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
-    sketches = np.full((len(sets), SKETCH), len(values))  # value ranks keep the hashes' order
-    for row, (end, size) in enumerate(zip(ends.tolist(), sizes.tolist())):
-        sketches[row, :size] = ids[end - size:end][:SKETCH]
-    last = np.where(sizes > SKETCH, sketches[:, -1], len(values))
-    marked = np.zeros(len(values) + 1, bool)
-    component = np.full(len(sets), -1)
-    open_ = np.arange(len(sets))
+def _components(sizes: np.ndarray, sketches: np.ndarray, top: int, linked: Callable | None = None) -> np.ndarray:
+    """For sets in the order of their sizes: a set of each one's component, where two are linked
+    if their sketches, filled up with ``top``, say that they may be alike, and ``linked``
+    confirms it. Each component is searched from set to set; only sets not reached yet are compared."""
+    last = np.where(sizes > SKETCH, sketches[:, -1], top)
+    marked = np.zeros(top + 1, bool)
+    component = np.full(len(sizes), -1)
+    open_ = np.arange(len(sizes))
     while len(open_):
         root, queue = open_[0], [open_[0]]
         component[root] = root
         open_ = open_[1:]
         while queue and len(open_):
             pivot = queue.pop()
-            own = ids[ends[pivot] - sizes[pivot]:ends[pivot]]
+            own = sketches[pivot, :sizes[pivot]]
             near = slice(np.searchsorted(sizes[open_], sizes[pivot] * PERCENT / 100),
                          np.searchsorted(sizes[open_], sizes[pivot] * 100 / PERCENT, side="right"))
             others = open_[near]
@@ -100,27 +99,64 @@ def link_sets(sets: list[np.ndarray]) -> np.ndarray:
             # the union's sketch ends where the shorter of the two sketches does
             limit = np.minimum(last[others], last[pivot])
             theirs = sketches[others]
-            within = (theirs <= limit[:, None]) & (theirs < len(values))
+            within = (theirs <= limit[:, None]) & (theirs < top)
             common = (marked[theirs] & within).sum(1)
+            marked[own] = False
             union = np.searchsorted(own, limit, side="right") + within.sum(1) - common
             others = others[common >= union * PERCENT / 100 - 2.2 * np.sqrt(union)]
+            if linked and len(others):
+                others = linked(pivot, others)
             if len(others):
-                lengths = sizes[others]
-                begins = np.cumsum(lengths) - lengths
-                at = np.repeat(ends[others] - lengths - begins, lengths) + np.arange(lengths.sum())
-                common = np.add.reduceat(marked[ids[at]].astype(np.int64), begins)
-                linked = others[100 * common >= PERCENT * (lengths + sizes[pivot] - common)]
-                component[linked] = root
-                queue.extend(linked.tolist())
+                component[others] = root
+                queue.extend(others.tolist())
                 open_ = open_[component[open_] < 0]
-            marked[own] = False
-    first = np.full(len(sets), len(sets))
+    return component
+
+
+def _first_members(component: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """The first set of each one's component, before the sets were brought into ``order``."""
+    first = np.full(len(order), len(order))
     np.minimum.at(first, component, order)
-    result = np.empty(len(sets), np.int64)
+    result = np.empty(len(order), np.int64)
     result[order] = first[component]
     return result
 
 
+def link_sets(sets: list[np.ndarray]) -> np.ndarray:
+    """For sorted shingle sets: the first set of each one's component, where two sets
+    are linked if their Jaccard similarity is 0.75 or more."""
+    order = np.argsort([len(s) for s in sets], kind="stable")
+    sizes = np.array([len(sets[i]) for i in order])
+    ends = np.cumsum(sizes)
+    values, ids = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
+    sketches = np.full((len(sets), SKETCH), len(values))  # value ranks keep the hashes' order
+    for row, (end, size) in enumerate(zip(ends.tolist(), sizes.tolist())):
+        sketches[row, :size] = ids[end - size:end][:SKETCH]
+    marked = np.zeros(len(values), bool)
+
+    def linked(pivot: int, others: np.ndarray) -> np.ndarray:
+        own = ids[ends[pivot] - sizes[pivot]:ends[pivot]]
+        marked[own] = True
+        lengths = sizes[others]
+        begins = np.cumsum(lengths) - lengths
+        at = np.repeat(ends[others] - lengths - begins, lengths) + np.arange(lengths.sum())
+        common = np.add.reduceat(marked[ids[at]].astype(np.int64), begins)
+        marked[own] = False
+        return others[100 * common >= PERCENT * (lengths + sizes[pivot] - common)]
+
+    return _first_members(_components(sizes, sketches, len(values), linked), order)
+
+
+def link_sketches(sizes: np.ndarray, sketches: list[np.ndarray]) -> np.ndarray:
+    """For the smallest values of sets of these sizes: the first set of each one's component,
+    where two sets are linked if they may be alike."""
+    order = np.argsort(sizes, kind="stable")
+    values, ids = np.unique(np.concatenate([sketches[i] for i in order]), return_inverse=True)
+    filled = np.full((len(order), SKETCH), len(values))
+    filled[np.arange(SKETCH) < np.minimum(sizes[order], SKETCH)[:, None]] = ids
+    return _first_members(_components(sizes[order], filled, len(values)), order)
+
+
 def _linked(group: pa.Table) -> pa.Table:
     group = group.combine_chunks().sort_by("doc_id")
     sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in group.column("shingles")]
@@ -129,6 +165,43 @@ def _linked(group: pa.Table) -> pa.Table:
     return pa.table({"a": doc_ids[roots != doc_ids], "b": roots[roots != doc_ids]})
 
 
+def _maybe_linked(group: pa.Table) -> pa.Table:
+    group = group.combine_chunks()
+    sketches = [np.frombuffer(s.as_buffer(), np.uint64) for s in group.column("sketch")]
+    doc_ids = group.column("doc_id").to_numpy()
+    roots = doc_ids[link_sketches(group.column("n_shingles").to_numpy(), sketches)]
+    return pa.table({"a": doc_ids[roots != doc_ids], "b": roots[roots != doc_ids]})
+
+
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """Rows dealt over their group's ``blocks``, once for each pair of blocks ``low`` and ``high``."""
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
+        F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block"))))
+    return (rows.withColumn("block", block).withColumn("other", other)
+            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+            .drop("blocks", "block", "other"))
+
+
+def _clusters(links: DataFrame) -> DataFrame:
+    """(doc_id, cluster) of all documents with a link."""
+    found = connected_components(links)
+    return found.union(found.select("component", "component").distinct()).toDF("doc_id", "cluster")
+
+
+def _taken_apart(docs: DataFrame, lists: DataFrame, chained: DataFrame) -> DataFrame:
+    """The clusters of ``chained`` documents that remain if those of a list are joined only where
+    their sketches say that they may be alike."""
+    sets = docs.join(chained, "doc_id").mapInArrow(_shingled, "doc_id long, shingles binary")
+    sketches = stored(sets.select("doc_id", (F.length("shingles") / 8).cast("long").alias("n_shingles"),
+                                  F.substring("shingles", 1, 8 * SKETCH).alias("sketch")), "sketches")
+    lists = stored(lists.join(chained, "doc_id"), "lists")
+    sizes = lists.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select(
+        "key", F.ceil(F.col("n") / BLOCK_SKETCHES).cast("int").alias("blocks"))
+    return _clusters(_in_blocks(lists.join(sizes, "key")).join(sketches, "doc_id")
+                     .groupBy("key", "low", "high").applyInArrow(_maybe_linked, "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, n_shingles (the size of its set), component_id (the smallest
     doc_id reachable over links, its own included) and kept (whether that is its own).
@@ -149,8 +222,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     heads = (lists.groupBy("key").agg(F.min("doc_id").alias("head"), F.count("*").alias("n"))
              .where("n > 1"))
     candidates = lists.join(heads, "key").select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
-    clusters = connected_components(candidates)
-    clusters = clusters.union(clusters.select("component", "component").distinct()).toDF("doc_id", "cluster")
+    clusters = _clusters(candidates)
+    large = clusters.groupBy("cluster").agg(F.count("*").alias("n")).where(F.col("n") > CHAINED)
+    chained = stored(clusters.join(large, "cluster").select("doc_id"), "chained")
+    if not chained.isEmpty():
+        clusters = clusters.join(chained, "doc_id", "left_anti").union(_taken_apart(docs, lists, chained))
 
     members = clusters.join(sketches.select("doc_id", "n_shingles"), "doc_id")
     sizes = members.groupBy("cluster").agg(
@@ -160,13 +236,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     small = F.broadcast(members) if members.count() <= BROADCAST_ROWS else members
     sets = docs.join(small, docs.doc_id == small.member).select("doc_id", "cluster", "blocks", "text")
     sets = sets.mapInArrow(_shingled, "doc_id long, cluster long, blocks int, shingles binary")
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-        F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block"))))
-    tasks = (sets.withColumn("block", block).withColumn("other", other)
-             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
-    links = (tasks.select("doc_id", "shingles", "cluster", "low", "high")
-             .groupBy("cluster", "low", "high").applyInArrow(_linked, "a long, b long"))
+    links = _in_blocks(sets).groupBy("cluster", "low", "high").applyInArrow(_linked, "a long, b long")
     found = connected_components(links).withColumnRenamed("node", "first_id")
 
     classes = first.join(found, "first_id", "left").select(
