@@ -205,6 +205,24 @@ def _scored(phrases: DataFrame, common: DataFrame) -> DataFrame:
         "lang", "phrase", "size", "a", "weakest.l", "weakest.r", "weakest.score")
 
 
+def _promising(phrases: DataFrame, common: DataFrame, most: int) -> DataFrame:
+    """The phrases that can be among a language's ``most`` best. What stands before or after a cut
+    occurs at least as often as the phrase, so the counts of its first and last word alone bound its
+    score. Where the bound is below all scores of the ``most`` phrases with the highest ones, no
+    other cut can help."""
+    words = common.where("size = 1")
+    phrases = phrases.withColumns({"first": F.element_at("words", 1), "last": F.element_at("words", -1)})
+    for part, count in (("first", "l"), ("last", "r")):
+        phrases = joined_facts(phrases, words.select("lang", F.col("phrase").alias(part), F.col("a").alias(count)),
+                               ["lang", part], "phrase")
+    bounded = stored(phrases.withColumn("l", F.greatest("l", "r")).withColumn("r", F.col("a")).select(
+        "lang", "words", "phrase", "size", "a", F.expr(SCORE).alias("bound")), "bounded")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("bound")))
+    highest = bounded.withColumn("place", place).where(F.col("place") <= most)
+    enough = _scored(stored(highest, "highest"), common).groupBy("lang").agg(F.min("score").alias("enough"))
+    return bounded.join(F.broadcast(enough), "lang").where("bound >= enough")  # a row per language
+
+
 def _inner(common: DataFrame) -> DataFrame:
     """The phrases inside longer ones, with the highest count of a longer one."""
     places = F.explode(F.expr("""flatten(transform(sequence(2, size - 1), length -> transform(
@@ -233,7 +251,8 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, most: int = KEPT, bi
     apart = (F.col("longer").isNull() | (100 * F.col("longer") < COVERED_PERCENT * F.col("a")))
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     phrases = common.where("size > 1").join(_inner(common), ["lang", "phrase"], "left").where(apart).drop("longer")
-    ranks = (_scored(stored(phrases, "phrases"), common)
+    phrases = _promising(stored(phrases, "phrases"), common, most)
+    ranks = (_scored(stored(phrases, "promising"), common)
              .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most))
     words = counts[1].groupBy("lang").agg(F.sum("n").alias("n"))
     return ranks.join(words, "lang").select(

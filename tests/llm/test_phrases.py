@@ -64,6 +64,15 @@ def test_long_texts_and_paths_may_be_cut_anywhere(spark, rows, monkeypatch):
     assert sorted(map(tuple, found)) == sorted(expected(rows, 6, 2000))
 
 
+def test_only_phrases_that_can_be_among_the_best_are_cut(spark, rows, monkeypatch):
+    cut, scored = [], phrases._scored
+    monkeypatch.setattr(phrases, "_scored", lambda table, common: cut.append(table.count()) or scored(table, common))
+    table = spark.createDataFrame(rows, SCHEMA)
+    found = phrases.collocations(table, least=6, most=1).collect()
+    assert sorted(map(tuple, found)) == sorted(expected(rows, 6, 1))
+    assert max(cut) < len(list(expected(rows, 6, 2000))) / 2
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     rows = spark.createDataFrame([(9_000_000_000_000_001, 9_000_000_000_000_002, 9_000_000_000_000_003)], "a long, l long, r long")
     assert rows.select(F.expr(phrases.SCORE)).first()[0] == 2_000_000 * 9_000_000_000_000_001 // 18_000_000_000_000_005
