@@ -13,12 +13,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskspark.operators.features import Preprocessing, fit_preprocessings, part_sizes
-from riskspark.operators.training import LogisticModel, minimise, packed, weighted_sums
+from riskspark.operators.training import LogisticModel, cached, minimise, weighted_sums
 from riskspark.schema import DEFAULT_SPEC, FeatureSpec
 
 
@@ -95,7 +94,7 @@ def fit_windows(rows: DataFrame, period: str, windows: Sequence[Window], c: floa
     design = SharedDesign(windows)
     maps = [design.to_window(w.prep) for w in windows]
     weights = [(w.period, w.n / (2 * w.sizes[0]), w.n / (2 * w.sizes[1])) for w in windows]
-    data = packed(design.rows(rows, period, label)).persist(StorageLevel.MEMORY_AND_DISK)
+    data = cached(design.rows(rows, period, label), max(w.n for w in windows))
 
     def evaluate(betas: list[np.ndarray], live: list[int], curved: list[int]):
         def weigh(columns, candidate):

@@ -117,3 +117,13 @@ def test_sets_of_parts_learn_what_their_rows_alone_give(rows):
             filled = own[f].fillna(own[f].median())
             assert (fill, mean, sd) == pytest.approx((own[f].median(), filled.mean(), filled.std(ddof=0))) and scale == sd
         assert prep.fills == {"c": own.c.mode()[0]} and prep.levels == {"c": tuple(sorted(own.c.dropna().unique()))}
+
+
+def test_passes_start_no_task_for_a_handful_of_rows(rows, monkeypatch):
+    parts, sums = set(), TR.weighted_sums
+    monkeypatch.setattr(TR, "weighted_sums", lambda data, *args, **options: parts.add(
+        data.rdd.getNumPartitions()) or sums(data, *args, **options))
+    TR.fit_logistic(rows.repartition(40), FT.fit_preprocessing(rows, SPEC), 0.05, "l2", SPEC)
+    monkeypatch.setattr(TR, "PART_ROWS", 100)
+    TR.fit_logistic(rows.repartition(40), FT.fit_preprocessing(rows, SPEC), 0.05, "l2", SPEC)
+    assert parts == {1, 6}
