@@ -35,7 +35,8 @@ def walk_forward_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     day = utc_day(F.col("submitted_at"))
     rows = labelled_book(spark, tables_dir, ["submitted_at", *FEATURE_ORDER]).where("labelled").withColumn(
         "period", F.year(day) * 4 + F.quarter(day) - 1)
-    rows.write.parquet(os.path.join(out, "rows"))
+    # in the order of periods, so that reading one skips the pages of the others
+    rows.sortWithinPartitions("period").write.parquet(os.path.join(out, "rows"))
     rows = spark.read.parquet(os.path.join(out, "rows"))
     windows = expanding_windows(rows, "period", order=catalog_order(spark, tables_dir))
     models = fit_windows(rows, "period", windows, DEFAULT_C)
