@@ -11,7 +11,8 @@ sets use single values from a prefix that is long enough to miss nothing.
 
 Lists chain unrelated documents together, and the more documents there are, the longer the
 chains. So in a large cluster of candidates, documents of the same list are joined only if
-their sketches say that they may be alike.
+their sketches say that they may be alike. One task does so for a whole cluster, which takes each
+document once; only clusters too large for that are dealt over tasks by their lists.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ PERCENT = 75
 RETAINED = 48
 SKETCH = 64
 BLOCK_SHINGLES = 1_000_000  # of one comparing task
-BLOCK_SKETCHES = 20_000  # of one task that compares the documents of a list
+BLOCK_SKETCHES = 20_000  # of one task that compares the documents of lists
 CHAINED = 1000  # documents of a cluster that is taken apart by sketches first
 BROADCAST_ROWS = 1_000_000  # of (id, cluster, blocks), about 40 bytes each
 
@@ -75,10 +76,48 @@ def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [*batch.schema.names[:-1], "shingles"])
 
 
-def _components(sizes: np.ndarray, sketches: np.ndarray, top: int, linked: Callable | None = None) -> np.ndarray:
+def _dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sketches of documents, and which of their cluster's ``parts`` hold their lists."""
+    for batch in batches:
+        for first, last, data, bounds in text_blocks(batch.column("text")):
+            ids, clusters, parts = (batch.column(c)[first:last] for c in ("doc_id", "cluster", "parts"))
+            sizes, sketches, places = [], [], []
+            for shingles, n in zip(shingle_sets(data, bounds), parts.to_pylist()):
+                sizes.append(len(shingles))
+                sketches.append(shingles[:SKETCH].tobytes())
+                places.append(np.unique(_keys(shingles) % np.uint64(n)).astype(np.int32))
+            yield pa.record_batch(
+                [ids, clusters, parts, pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary()),
+                 pa.array(places, pa.list_(pa.int32()))],
+                ["doc_id", "cluster", "parts", "n_shingles", "sketch", "places"])
+
+
+def _listed_together(keys: list[np.ndarray]) -> Callable[[int, np.ndarray], np.ndarray]:
+    """A function that gives, for a set, those without a component that share one of these ``keys``
+    with it, in order. Lists forget sets that have a component, so large groups are not gone through again."""
+    owners = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
+    _, lists, sizes = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
+    shared = sizes[lists] > 1
+    owners, lists = owners[shared], (np.cumsum(sizes > 1) - 1)[lists[shared]]
+    members = np.split(owners[np.argsort(lists, kind="stable")], np.cumsum(sizes[sizes > 1])[:-1])
+    lists_of = np.split(lists, np.searchsorted(owners, np.arange(1, len(keys))))
+
+    def together(number: int, component: np.ndarray) -> np.ndarray:
+        found = [owners[:0]]
+        for k in lists_of[number].tolist():
+            members[k] = members[k][component[members[k]] < 0]
+            found.append(members[k])
+        return np.unique(np.concatenate(found))
+
+    return together
+
+
+def _components(sizes: np.ndarray, sketches: np.ndarray, top: int, linked: Callable | None = None,
+                together: Callable | None = None) -> np.ndarray:
     """For sets in the order of their sizes: a set of each one's component, where two are linked
     if their sketches, filled up with ``top``, say that they may be alike, and ``linked``
-    confirms it. Each component is searched from set to set; only sets not reached yet are compared."""
+    confirms it. Each component is searched from set to set; only sets not reached yet are compared,
+    and of these only what ``together`` gives."""
     last = np.where(sizes > SKETCH, sketches[:, -1], top)
     marked = np.zeros(top + 1, bool)
     component = np.full(len(sizes), -1)
@@ -90,9 +129,9 @@ def _components(sizes: np.ndarray, sketches: np.ndarray, top: int, linked: Calla
         while queue and len(open_):
             pivot = queue.pop()
             own = sketches[pivot, :sizes[pivot]]
-            near = slice(np.searchsorted(sizes[open_], sizes[pivot] * PERCENT / 100),
-                         np.searchsorted(sizes[open_], sizes[pivot] * 100 / PERCENT, side="right"))
-            others = open_[near]
+            others = together(pivot, component) if together else open_
+            others = others[slice(np.searchsorted(sizes[others], sizes[pivot] * PERCENT / 100),
+                                  np.searchsorted(sizes[others], sizes[pivot] * 100 / PERCENT, side="right"))]
             if not len(others):
                 continue
             marked[own] = True
@@ -147,14 +186,15 @@ def link_sets(sets: list[np.ndarray]) -> np.ndarray:
     return _first_members(_components(sizes, sketches, len(values), linked), order)
 
 
-def link_sketches(sizes: np.ndarray, sketches: list[np.ndarray]) -> np.ndarray:
+def link_sketches(sizes: np.ndarray, sketches: list[np.ndarray], keys: list[np.ndarray]) -> np.ndarray:
     """For the smallest values of sets of these sizes: the first set of each one's component,
-    where two sets are linked if they may be alike."""
+    where two sets are linked if they share a key and may be alike."""
     order = np.argsort(sizes, kind="stable")
     values, ids = np.unique(np.concatenate([sketches[i] for i in order]), return_inverse=True)
     filled = np.full((len(order), SKETCH), len(values))
     filled[np.arange(SKETCH) < np.minimum(sizes[order], SKETCH)[:, None]] = ids
-    return _first_members(_components(sizes[order], filled, len(values)), order)
+    together = _listed_together([keys[i] for i in order])
+    return _first_members(_components(sizes[order], filled, len(values), together=together), order)
 
 
 def _linked(group: pa.Table) -> pa.Table:
@@ -169,7 +209,9 @@ def _maybe_linked(group: pa.Table) -> pa.Table:
     group = group.combine_chunks()
     sketches = [np.frombuffer(s.as_buffer(), np.uint64) for s in group.column("sketch")]
     doc_ids = group.column("doc_id").to_numpy()
-    roots = doc_ids[link_sketches(group.column("n_shingles").to_numpy(), sketches)]
+    parts, part = (np.uint64(group.column(c)[0].as_py()) for c in ("parts", "part"))
+    keys = [k[k % parts == part] for k in map(_keys, sketches)]  # a sketch has all values that keys are made of
+    roots = doc_ids[link_sketches(group.column("n_shingles").to_numpy(), sketches, keys)]
     return pa.table({"a": doc_ids[roots != doc_ids], "b": roots[roots != doc_ids]})
 
 
@@ -189,17 +231,17 @@ def _clusters(links: DataFrame) -> DataFrame:
     return found.union(found.select("component", "component").distinct()).toDF("doc_id", "cluster")
 
 
-def _taken_apart(docs: DataFrame, lists: DataFrame, chained: DataFrame) -> DataFrame:
-    """The clusters of ``chained`` documents that remain if those of a list are joined only where
-    their sketches say that they may be alike."""
-    sets = docs.join(chained, "doc_id").mapInArrow(_shingled, "doc_id long, shingles binary")
-    sketches = stored(sets.select("doc_id", (F.length("shingles") / 8).cast("long").alias("n_shingles"),
-                                  F.substring("shingles", 1, 8 * SKETCH).alias("sketch")), "sketches")
-    lists = stored(lists.join(chained, "doc_id"), "lists")
-    sizes = lists.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select(
-        "key", F.ceil(F.col("n") / BLOCK_SKETCHES).cast("int").alias("blocks"))
-    return _clusters(_in_blocks(lists.join(sizes, "key")).join(sketches, "doc_id")
-                     .groupBy("key", "low", "high").applyInArrow(_maybe_linked, "a long, b long"))
+def _taken_apart(docs: DataFrame, chained: DataFrame) -> DataFrame:
+    """The clusters that remain of ``chained`` ones, given with their sizes ``n``, if documents of
+    the same list are joined only where their sketches say that they may be alike."""
+    parts = F.when(F.col("n") <= BLOCK_SKETCHES, 1).otherwise(F.ceil(RETAINED * F.col("n") / BLOCK_SKETCHES))
+    rows = docs.join(chained.withColumn("parts", parts.cast("int")), "doc_id").select("doc_id", "cluster", "parts", "text")
+    sketches = stored(rows.mapInArrow(
+        _dealt, "doc_id long, cluster long, parts int, n_shingles long, sketch binary, places array<int>"), "sketches")
+    dealt = sketches.withColumn("part", F.explode("places")).drop("places")
+    sizes = dealt.groupBy("cluster", "part").agg(F.ceil(F.count("*") / BLOCK_SKETCHES).cast("int").alias("blocks"))
+    return _clusters(_in_blocks(dealt.join(F.broadcast(sizes), ["cluster", "part"]))
+                     .groupBy("cluster", "part", "low", "high").applyInArrow(_maybe_linked, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -224,9 +266,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     candidates = lists.join(heads, "key").select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
     clusters = _clusters(candidates)
     large = clusters.groupBy("cluster").agg(F.count("*").alias("n")).where(F.col("n") > CHAINED)
-    chained = stored(clusters.join(large, "cluster").select("doc_id"), "chained")
+    chained = stored(clusters.join(large, "cluster"), "chained")
     if not chained.isEmpty():
-        clusters = clusters.join(chained, "doc_id", "left_anti").union(_taken_apart(docs, lists, chained))
+        clusters = clusters.join(chained, "doc_id", "left_anti").union(_taken_apart(docs, chained))
 
     members = clusters.join(sketches.select("doc_id", "n_shingles"), "doc_id")
     sizes = members.groupBy("cluster").agg(
